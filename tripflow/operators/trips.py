@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.geo import CELL_WIDTH, MIN_RAW_COORD_LENGTH, grid_cell
 from tripflow.functions.text import comma_fields, java_trim, to_float_or_null
 from tripflow.functions.time import hour12, parse_wall_clock
+from tripflow.runtime import with_columns_once
 
 N_TRIP_FIELDS = 19
 # Positions of the fields the trip jobs read (0-based).
@@ -34,7 +35,7 @@ def trip_fields(lines: DataFrame, line: str = "line") -> DataFrame:
 
     A field at or beyond ``n_fields`` is NULL; fields after 18 are not returned.
     """
-    with_arr = lines.withColumn("__fields", comma_fields(line))
+    with_arr = with_columns_once(lines, __fields=comma_fields(line))
     return with_arr.select(
         *lines.columns,
         F.size("__fields").cast("int").alias("n_fields"),
@@ -56,14 +57,13 @@ def with_trip_parts(lines: DataFrame, line: str = "line") -> DataFrame:
     pickup_text = java_trim(_f(PICKUP_AT))
     distance = java_trim(_f(DISTANCE_AT))
     lat, lon = _f(DROPOFF_LAT_AT), _f(DROPOFF_LON_AT)
-    typed = fielded.select(
-        *lines.columns,
-        "n_fields",
-        pickup_text.alias("__pickup_text"),
-        distance.alias("__distance"),
-        parse_wall_clock(_f(PICKUP_AT)).alias("pickup_ts"),
-        grid_cell(lat, lon).alias("cell"),
-        to_float_or_null(java_trim(_f(TOTAL_AMOUNT_AT))).alias("amount"),
+    typed = with_columns_once(
+        fielded.select(*lines.columns, "n_fields", *FIELD_NAMES),
+        __pickup_text=pickup_text,
+        __distance=distance,
+        pickup_ts=parse_wall_clock(_f(PICKUP_AT)),
+        cell=grid_cell(lat, lon),
+        amount=to_float_or_null(java_trim(_f(TOTAL_AMOUNT_AT))),
     )
     hour24 = F.hour("pickup_ts")
     reason = (

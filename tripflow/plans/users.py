@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tripflow.operators.users import USER_COLUMNS, latest_versions, user_versions
 from tripflow.runtime import new_work_dir
 from tripflow.sources import tables
+from tripflow.sources.ledger import LedgerTable
 
 
 def latest_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -18,58 +16,27 @@ def latest_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 class UserTable:
-    """A user table kept current by merging batches of user lines.
+    """A user table kept current by merging batches of user lines, newest version per user winning.
 
-    Each merge writes the winners of (current table + batch) as a new version
-    folder under ``table`` and then appends (batch id, version, folder) to
-    ``ledger``; the current table is the folder of the greatest version.  A batch found
-    in the ledger is skipped; a merge interrupted before its ledger entry is
-    simply redone, which is safe because the merge is idempotent.
+    Every merge commits the winners of (current table + batch) as a new
+    snapshot through a ledger, so merging a batch twice changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table_path = f"{path.rstrip('/')}/table"
-        self.ledger_path = f"{path.rstrip('/')}/ledger"
-
-    def _read(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
-
-    def _head(self):
-        ledger = self._read(self.ledger_path)
-        if ledger is None:
-            return None
-        return ledger.orderBy(F.col("version").desc()).select("version", "folder").first()
-
-    def current_version(self) -> int:
-        head = self._head()
-        return 0 if head is None else int(head.version)
+        self.table = LedgerTable(spark, path, mode="snapshot")
 
     def current(self) -> DataFrame | None:
-        head = self._head()
-        return None if head is None else self.spark.read.parquet(head.folder)
-
-    def is_applied(self, batch_id: str) -> bool:
-        ledger = self._read(self.ledger_path)
-        return ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return self.table.read()
 
     def merge(self, batch_id: str, batch_lines: DataFrame) -> bool:
         """Merge one batch; returns False when the batch had already been merged."""
-        if self.is_applied(batch_id):
+        if self.table.has_batch(batch_id):
             return False
-        version = self.current_version()
         incoming = user_versions(batch_lines).select(*USER_COLUMNS)
         current = self.current()
         if current is not None:
             incoming = incoming.unionByName(current.select(*USER_COLUMNS))
-        folder = f"{self.table_path}/v{version + 1}-{uuid.uuid4().hex}"
-        latest_versions(incoming).write.mode("errorifexists").parquet(folder)
-        entry = self.spark.createDataFrame([(batch_id, version + 1, folder)], "batch_id string, version int, folder string")
-        entry.write.mode("append").parquet(self.ledger_path)
-        return True
+        return self.table.commit(batch_id, latest_versions(incoming))
 
 
 def line_id_batches(lines: DataFrame, n_batches: int) -> list[tuple[str, DataFrame]]:

@@ -53,3 +53,16 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows."""
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def with_columns_once(df: DataFrame, **exprs) -> DataFrame:
+    """Add columns that are evaluated exactly once per row.
+
+    Filters above a projection are normally rewritten into copies of the
+    projected expressions and pushed below it, so a costly parse referenced by
+    several predicates would run once per reference.  Producing the columns
+    from a one-row ``inline`` generator keeps them as computed attributes: later
+    filters read the values instead of re-deriving them.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
