@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import INTEGER_PATTERN, java_trim
+from tripflow.runtime import with_columns_once
 
 # A comma with an even number of double quotes after it lies outside quotes.
 COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
@@ -39,7 +40,7 @@ def unquote(field: Column) -> Column:
 def with_qa_parts(lines: DataFrame) -> DataFrame:
     """Add the 12 typed columns (NULL where unusable) and ``reason`` (NULL for a good record)."""
     fields = F.split(F.col("line"), COMMA_OUTSIDE_QUOTES, -1)
-    staged = lines.withColumn("__fields", fields)
+    staged = with_columns_once(lines, __fields=fields)
     values = {}
     bad = []
     for i, (name, type_name) in enumerate(QA_COLUMNS):
@@ -55,7 +56,7 @@ def with_qa_parts(lines: DataFrame) -> DataFrame:
     for b in bad[1:]:
         any_bad = any_bad | b
     reason = F.when(F.size("__fields") != len(QA_COLUMNS), "field_count").when(any_bad, "bad_number")
-    return staged.select("*", *[v.alias(k) for k, v in values.items()], reason.alias("reason")).drop("__fields")
+    return with_columns_once(staged, **values, reason=reason).drop("__fields")
 
 
 def qa_records(lines: DataFrame) -> DataFrame:

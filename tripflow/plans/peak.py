@@ -8,7 +8,7 @@ through the driver and the trip table is never scanned twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by
@@ -38,17 +38,22 @@ def peak_weekday_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def peak_day_hours_query(spark: SparkSession, tables_dir: str, k: int = 10, clock: int = 12) -> DataFrame:
     """Hours of the peak weekday (by weekday number), the ``k`` greatest hour numbers with counts."""
     counts = _day_hour_counts(spark, tables_dir, clock)
-    peak = counts.agg(F.max("dow").alias("dow"))
-    day = counts.join(F.broadcast(peak), "dow")
+    # The counts have at most 7 x 24 rows (a domain bound), so one window over
+    # all of them is cheap and keeps the plan to a single scan of the trips.
+    with_peak = counts.withColumn("__peak", F.max("dow").over(Window.partitionBy()))
+    day = with_peak.where(F.col("dow") == F.col("__peak"))
     return day.orderBy(F.col("hour").desc()).limit(k).select("dow", "hour", "n")
 
 
 def peak_day_hours_by_count_query(spark: SparkSession, tables_dir: str, k: int = 10, clock: int = 24) -> DataFrame:
     """The busiest weekday by count (ties: smaller weekday), then its ``k`` busiest hours (ties: smaller hour)."""
     counts = _day_hour_counts(spark, tables_dir, clock)
-    per_day = counts.groupBy("dow").agg(F.sum("n").alias("day_n"))
-    peak = per_day.orderBy(F.col("day_n").desc(), F.col("dow")).limit(1).select("dow")
-    day = counts.join(F.broadcast(peak), "dow")
+    # At most 7 x 24 rows: rank the days over all of them in one window, one scan of the trips.
+    day_n = F.sum("n").over(Window.partitionBy("dow"))
+    ranked = counts.withColumn("__day_n", day_n).withColumn(
+        "__best", F.max(F.struct(F.col("__day_n").alias("n"), (-F.col("dow")).alias("neg_dow"))).over(Window.partitionBy())
+    )
+    day = ranked.where(F.col("dow") == -F.col("__best.neg_dow"))
     return day.orderBy(F.col("n").desc(), F.col("hour")).limit(k).select("dow", "hour", "n")
 
 
