@@ -1,4 +1,4 @@
-"""Every plan query that has reference SQL beside it must agree with DuckDB on the same tables."""
+"""Every plan query that has check SQL beside it must agree with DuckDB on the same tables."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ def _pairs():
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("mod_name,name", _pairs())
-def test_matches_reference_sql(spark, scale, mod_name, name):
+def test_matches_check_sql(spark, scale, mod_name, name):
     mod = importlib.import_module(f"tripflow.plans.{mod_name}")
     tables_dir = data_dir(scale)
     assert_same(getattr(mod, name + "_query")(spark, tables_dir), getattr(mod, name.upper() + "_SQL"), tables_dir)

@@ -133,7 +133,7 @@ def bloom_filtered_comments_query(spark: SparkSession, tables_dir: str, fpp: flo
     return bloom_probe(_comments(spark, tables_dir), bloom, ["key"]).select("line_id", "line")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------
 
 _KEYED = """
 WITH u AS (SELECT line_id, line, CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key FROM user_lines),

@@ -8,7 +8,7 @@ fan-out to sets multiplies aggregated rows, never trips.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by, top_distinct_counts, top_k, top_k_per_group
@@ -20,7 +20,7 @@ from tripflow.sources import tables
 from tripflow.sources.sinks import write_lines, write_tab_lines
 
 LATE_SATURDAY = "late_saturday"
-# The reference sizes its slot filter for 500 keys at a 10% false-positive rate.
+# Slot filters are sized for 500 keys at a 10% false-positive rate.
 SLOT_FILTER_KEYS = 500
 SLOT_FILTER_FPP = 0.1
 
@@ -77,13 +77,9 @@ def slot_hotspots_exact_query(spark: SparkSession, tables_dir: str, slot_set: st
     slots = valid_slots(tables.time_slots(spark, tables_dir)).where(F.col("slot_set") == slot_set)
     counts = count_by(_exact_slot_trips(spark, tables_dir, slots), "cell")
     ranked = top_k(counts, [F.col("n").desc(), F.col("cell")], k)
-    return ranked.select(F.row_number().over(_rank_window()).cast("int").alias("rank"), "cell", "n")
-
-
-def _rank_window():
-    from pyspark.sql import Window
-
-    return Window.orderBy(F.col("n").desc(), F.col("cell"))
+    # Numbering the at most k rows left after the top-k needs no partitioning.
+    by_rank = Window.orderBy(F.col("n").desc(), F.col("cell"))
+    return ranked.select(F.row_number().over(by_rank).cast("int").alias("rank"), "cell", "n")
 
 
 def slot_trip_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +118,7 @@ def slot_filter_acceptance_query(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------
 
 _TIMED = TRIP_PARTS_CTE.rstrip() + """,
 timed AS (SELECT * FROM records WHERE pickup_ts IS NOT NULL),

@@ -64,7 +64,7 @@ def run_peak_day_hours(spark: SparkSession, tables_dir: str, day_out: str, hours
     write_tab_lines(hours.coalesce(1), hours_out, ["hour", "n"], order_by=[F.col("hour").desc()])
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------
 
 _ELIGIBLE = TRIP_PARTS_CTE.rstrip() + """,
 eligible AS (SELECT * FROM records WHERE pickup_ts IS NOT NULL AND amount IS NOT NULL)

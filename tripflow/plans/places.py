@@ -80,7 +80,7 @@ def write_place_profile_text(profile: DataFrame, out_path: str) -> None:
     write_tab_lines(profile, out_path, ["place", "hour", "n"], order_by=["place", "hour"])
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- check SQL (DuckDB) ----------------------------------------------------
 
 PLACE_CELLS_CTES = r"""
 r AS (

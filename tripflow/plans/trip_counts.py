@@ -178,7 +178,7 @@ def duplicate_trip_lines_query(spark: SparkSession, tables_dir: str) -> DataFram
     return repeated.join(ids, "line").select("line", "n_copies", "line_ids")
 
 
-# --- reference SQL (DuckDB, over the raw tables registered as views) ----------
+# --- check SQL (DuckDB, over the raw tables registered as views) ----------
 
 TRIP_FIELDS_SQL = r"""
 WITH stripped AS (

@@ -1,4 +1,4 @@
-"""DuckDB statement of how trip lines are parsed, shared by the reference SQL of the trip jobs.
+"""DuckDB statement of how trip lines are parsed, shared by the check SQL of the trip jobs.
 
 ``TRIP_PARTS_CTE`` defines the view ``parts``: one row per trip line with
 n_fields, pickup_ts, dow, hour12, hour24, cell, amount, is_record and reason,
