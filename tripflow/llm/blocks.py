@@ -23,9 +23,11 @@ from tripflow.llm import tables
 from tripflow.runtime import new_work_dir
 
 # UTF-8 bytes of text after which a block is closed.
-BLOCK_BYTES = 24_000_000
-# The blocks table is bucketed, so that answers travel to the blocks and not blocks to the answers.
-FILE_BUCKETS = 64
+BLOCK_BYTES = 10_000_000
+# Buckets for each shuffle partition, so that none is left without work when hashing deals them unevenly.
+SPREAD = 2
+# Spark's own limit for bucketed tables.
+MOST_BUCKETS = 100_000
 Keys = tuple[np.ndarray, np.ndarray]
 
 
@@ -51,6 +53,11 @@ def from_ipc(raw: bytes) -> pa.Table:
     return pa.ipc.open_stream(raw).read_all()
 
 
+def bucket_count(df: DataFrame) -> int:
+    """Buckets grow with ``spark.sql.shuffle.partitions``, which is set by the size of the data."""
+    return min(MOST_BUCKETS, SPREAD * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def in_blocks(docs: DataFrame, prepare: Callable[[pa.Table], bytes] = to_ipc, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Rows of ``docs``, with a text column, packed into a written table of block and data.
 
@@ -85,7 +92,8 @@ def in_blocks(docs: DataFrame, prepare: Callable[[pa.Table], bytes] = to_ipc, bl
     packed = docs.mapInArrow(pack_rows, "block long, data binary")
     spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "blocks")
     name = "blocks_" + path[-32:]
-    packed.write.option("path", path).option("compression", "zstd").bucketBy(FILE_BUCKETS, "block").saveAsTable(name)
+    # The table is bucketed, so that answers travel to the blocks and not blocks to the answers.
+    packed.write.option("path", path).option("compression", "zstd").bucketBy(bucket_count(docs), "block").saveAsTable(name)
     blocks = spark.table(name)
     # The catalog entry has served to describe the buckets; the files stay in the shared folder.
     spark.sql(f"DROP TABLE {name}")
@@ -106,7 +114,7 @@ def answered(
     ``combine(keys, values, sizes)`` gets the packets of a bucket one after
     another and returns an array for each of them.
     """
-    n = 2 * int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = bucket_count(blocks)
 
     def packets(block: int, keys: np.ndarray, values: np.ndarray) -> pa.Table:
         lows = (np.arange(1, n, dtype=object) * 2**64 // n).astype(np.uint64)
