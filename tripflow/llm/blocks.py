@@ -3,7 +3,7 @@
 Some models and indexes need, for every n-gram or passage of a document, a
 figure gathered from the whole corpus. One row per n-gram would shuffle many
 times the size of the text. Here documents are packed into blocks of a few
-million words. A block sends each distinct key once, as sorted arrays dealt
+million words at most. A block sends each distinct key once, as sorted arrays dealt
 over buckets by the leading bits of the key; a bucket combines what all blocks
 sent and answers each of them with an array. Key space, not
 any document group, decides where a key goes, so frequent keys cost one entry
@@ -23,7 +23,7 @@ from tripflow.llm import tables
 from tripflow.runtime import new_work_dir
 
 # UTF-8 bytes of text after which a block is closed.
-BLOCK_BYTES = 10_000_000
+BLOCK_BYTES = 6_000_000
 # Buckets for each shuffle partition, so that none is left without work when hashing deals them unevenly.
 SPREAD = 2
 # Spark's own limit for bucketed tables.
@@ -75,6 +75,7 @@ def in_blocks(docs: DataFrame, prepare: Callable[[pa.Table], bytes] = to_ipc, bl
             return pa.RecordBatch.from_pydict({"block": pa.array([first + count], pa.int64()), "data": pa.array([data], pa.binary())})
 
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             start = 0
             lengths = np.cumsum([len(t or "") for t in batch.column("text").to_pylist()])
             while start < batch.num_rows:

@@ -29,11 +29,11 @@ from tripflow.llm import tables
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Pieces a task remembers; a full memory is emptied, which costs time only.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 150_000
 # Longer pieces are merged one by one with a heap, so that they don't take quadratic time.
 SHORT_PIECE = 64
 # Texts whose pieces are held at a time.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 200
 NO_RANK = np.iinfo(np.int32).max
 
 
@@ -161,18 +161,34 @@ def token_ids(text: Column, vocabulary: list[bytes], pattern: str = SPLIT_PATTER
         known = PieceIds(vocabulary)
         split = regex.compile(pattern).findall
         for texts in batches:
-            packed = []
+            packed, lengths = pa.BufferOutputStream(), [0]
             for start in range(0, len(texts), TEXTS_AT_ONCE):
                 split_texts = [split(t or "") for t in texts[start : start + TEXTS_AT_ONCE].to_pylist()]
                 known.learn(set().union(*split_texts))
-                packed += [b"".join(map(known.__getitem__, pieces)) for pieces in split_texts]
-            ends = np.cumsum([0, *map(len, packed)]) // 4
-            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
+                for pieces in split_texts:
+                    ids = b"".join(map(known.__getitem__, pieces))
+                    packed.write(ids)
+                    lengths.append(len(ids) // 4)
+            ends = np.cumsum(lengths)
+            ids = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, packed.getvalue()])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
+            pa.default_memory_pool().release_unused()
 
     return encode(text)
 
 
+def joined(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    """The concatenated tokens of each list of ids."""
+    pieces = tokens.take(lists.flatten())
+    if not len(pieces):
+        return pa.array([b""] * len(lists), pa.binary())
+    # The pieces lie one after another in one buffer, so a text's bytes are a slice of it.
+    offsets = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1]
+    ends = offsets[np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])]
+    buffers = [None, pa.py_buffer(ends.tobytes()), pieces.buffers()[2]]
+    return pa.Array.from_buffers(pa.large_binary(), len(lists), buffers).cast(pa.binary())
+
+
 def decoded(ids: Column, vocabulary: list[bytes]) -> Column:
     """The bytes that an array of token ids stands for."""
 
@@ -180,14 +196,9 @@ def decoded(ids: Column, vocabulary: list[bytes]) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = pa.array(vocabulary, pa.large_binary())
         for lists in batches:
-            lengths = np.array(lists.value_lengths().fill_null(0), np.int64)
-            pieces = tokens.take(lists.flatten())
-            # The pieces lie one after another in one buffer, so a text's bytes are a slice of it.
-            offsets = np.frombuffer(pieces.buffers()[1], np.int64)[: len(pieces) + 1] if len(pieces) else np.zeros(1, np.int64)
-            ends = offsets[np.concatenate([[0], np.cumsum(lengths)])]
-            data = pieces.buffers()[2] if len(pieces) else pa.py_buffer(b"")
-            joined = pa.Array.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(ends.tobytes()), data])
-            yield joined.cast(pa.binary())
+            parts = [joined(tokens, lists[i : i + TEXTS_AT_ONCE]) for i in range(0, len(lists), TEXTS_AT_ONCE)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+            pa.default_memory_pool().release_unused()
 
     return decode(ids)
 
