@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by, top_distinct_counts
+from tripflow.functions.time import wall_clock_hour
 from tripflow.operators.bloom import bloom_probe, bloom_size, build_bloom
+from tripflow.operators.qa import quoted_fields
 from tripflow.operators.joins import join_keyed, key_faults, keyed
 
 # Made-up keyed lines: many-to-many keys, an empty key, a padded key, no-tab lines.
@@ -92,3 +94,22 @@ def test_top_distinct_counts_collapse_ties_to_greatest_key(spark):
 def test_count_by_counts_repeats(spark):
     df = spark.createDataFrame([("x",), ("x",), ("y",)], "k string")
     assert sorted(tuple(r) for r in count_by(df, "k").collect()) == [("x", 2), ("y", 1)]
+
+
+def test_quoted_fields_read_quotes_from_the_left(spark):
+    """Lines made up for the test, with stray and very many quotes."""
+    lines = ['1,"a,b",2', 'x,y"', '"a ""b, c"" d",e', ",,", "", '"' * 40000 + ",z"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "i int, line string").select("i", quoted_fields(F.col("line")).alias("f"))
+    got = {r.i: r.f for r in rows.collect()}
+    assert [got[i] for i in range(5)] == [["1", '"a,b"', "2"], ["x", 'y"'], ['"a ""b, c"" d"', "e"], ["", "", ""], [""]]
+    assert got[5] == ['"' * 40000, "z"]
+
+
+def test_hours_do_not_depend_on_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        ts = F.lit("2016-03-13 02:30:15.25").cast("timestamp_ntz")
+        assert spark.range(1).select(wall_clock_hour(ts).cast("string")).first()[0] == "2016-03-13 02:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

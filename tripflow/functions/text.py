@@ -27,11 +27,11 @@ def java_trim(c: Column | str) -> Column:
 def comma_fields(line: Column | str) -> Column:
     """Split at every comma, ignoring quotes, dropping trailing empty fields.
 
-    An empty line gives one empty field; a line of only commas gives none.  The
-    anchor is ``\\z`` rather than ``$`` so a final ``\\r`` stays in its field.
+    An empty line gives one empty field; a line of only commas gives none.  A
+    final ``\\r`` stays in its field.
     """
     line = col_of(line)
-    stripped = F.regexp_replace(line, r",+\z", "")
+    stripped = F.rtrim(line, F.lit(","))
     return (
         F.when((stripped == "") & (line != ""), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))

@@ -21,6 +21,11 @@ def parse_wall_clock(text: Column) -> Column:
     return F.when(cleaned.rlike(DATETIME_SHAPE), cleaned.try_cast("timestamp_ntz"))
 
 
+def wall_clock_hour(ts: Column) -> Column:
+    """Start of the hour of a TIMESTAMP_NTZ, the same in every session time zone."""
+    return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
+
+
 def hour12(hour24: Column) -> Column:
     """Hour on a 12-hour clock, 0-11: noon and midnight are both 0."""
     return hour24 % 12

@@ -1,12 +1,11 @@
 """Bloom filters as tables, built and probed with Spark SQL expressions only.
 
-A filter is a table of 64-bit words ``(group..., word, bits)``: bit ``p`` is set
-when some key hashes to position ``p``.  Position ``i`` of a key is
-``pmod(xxhash64(i, key...), m)`` for ``i < k``.  Building is an ``explode`` plus
-a partial-aggregated ``bit_or`` per word; probing is ``k`` semi-joins on the word
-index, each testing one bit.  The word table has ``m / 64`` rows per group, known
-before it is built, so it is broadcast only when that bound is small and joined
-by shuffle otherwise.
+A filter is a table of blocks ``(group..., block, bits)`` of 512 bits each. One
+hash of a key picks its block, ``k`` others pick bits inside it. Building
+explodes each key into its bits and combines them by a partially aggregated
+``bit_or``; probing is one semi-join on the block, which tests all bits of a key
+at once however large the filter is. Keys fill blocks unevenly, so a filter
+gets a fifth more bits than one without blocks.
 """
 
 from __future__ import annotations
@@ -18,9 +17,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.runtime import BROADCAST_MAX_ROWS, cut_lineage
+from tripflow.runtime import cut_lineage
 
 WORD_BITS = 64
+BLOCK_BITS = 512
+BLOCK_SLACK = 1.2
 
 
 def bloom_size(expected_keys: int, fpp: float) -> tuple[int, int]:
@@ -33,18 +34,14 @@ def bloom_size(expected_keys: int, fpp: float) -> tuple[int, int]:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    words: DataFrame
-    n_bits: int
+    blocks: DataFrame
+    n_blocks: int
     n_hashes: int
     group_cols: tuple[str, ...] = ()
 
-    @property
-    def max_words(self) -> int:
-        return -(-self.n_bits // WORD_BITS)
 
-
-def _position(keys: Sequence[Column], i: int, n_bits: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(i), *keys), F.lit(n_bits))
+def _place(keys: Sequence[Column], i: int, n: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(i), *keys), F.lit(n)).cast("int")
 
 
 def _keys(df: DataFrame, key_cols: Sequence[str | Column]) -> list[Column]:
@@ -68,14 +65,16 @@ def build_bloom(
     present = keys_df
     for c in keys:
         present = present.where(c.isNotNull())
-    positions = F.explode(F.array(*[_position(keys, i, m) for i in range(k)]))
-    exploded = present.select(*group_cols, positions.alias("__pos"))
-    words = exploded.groupBy(*group_cols, F.floor(F.col("__pos") / WORD_BITS).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(CAST(1 AS BIGINT), CAST(__pos % {WORD_BITS} AS INT))")).alias("bits")
-    )
-    # Written once to the shared folder: every probe reads the same words
+    n_blocks = math.ceil(m * BLOCK_SLACK / BLOCK_BITS)
+    places = F.explode(F.array(*[_place(keys, i, BLOCK_BITS) for i in range(k)]))
+    exploded = present.select(*group_cols, _place(keys, k, n_blocks).alias("block"), places.alias("__place"))
+    bit = F.expr(f"shiftleft(1L, __place % {WORD_BITS})")
+    word = F.floor(F.col("__place") / WORD_BITS)
+    words = [F.coalesce(F.bit_or(F.when(word == i, bit)), F.lit(0).cast("bigint")) for i in range(BLOCK_BITS // WORD_BITS)]
+    blocks = exploded.groupBy(*group_cols, "block").agg(F.array(*words).alias("bits"))
+    # Written once to the shared folder: every probe reads the same blocks
     # instead of rebuilding them from the key table.
-    return BloomFilter(cut_lineage(words), m, k, tuple(group_cols))
+    return BloomFilter(cut_lineage(blocks), n_blocks, k, tuple(group_cols))
 
 
 def bloom_probe(df: DataFrame, bloom: BloomFilter, key_cols: Sequence[str | Column]) -> DataFrame:
@@ -88,15 +87,12 @@ def bloom_probe(df: DataFrame, bloom: BloomFilter, key_cols: Sequence[str | Colu
     out = df
     for c in keys:
         out = out.where(c.isNotNull())
-    n_groups_bound = 1 if not bloom.group_cols else None
-    words = bloom.words
-    if n_groups_bound is not None and bloom.max_words <= BROADCAST_MAX_ROWS:
-        words = F.broadcast(words)
-    for i in range(bloom.n_hashes):
-        pos = _position(keys, i, bloom.n_bits)
-        out = out.withColumn("__w", F.floor(pos / WORD_BITS)).withColumn("__b", (pos % WORD_BITS).cast("int"))
-        w = words.alias("__bloom")
-        cond = [F.col("__w") == F.col("__bloom.word"), F.expr("getbit(__bloom.bits, __b) = 1")]
-        cond += [out[g] == F.col(f"__bloom.{g}") for g in bloom.group_cols]
-        out = out.join(w, cond, "left_semi")
-    return out.drop("__w", "__b")
+    out = out.withColumn("__block", _place(keys, bloom.n_hashes, bloom.n_blocks))
+    out = out.withColumn("__places", F.array(*[_place(keys, i, BLOCK_BITS) for i in range(bloom.n_hashes)]))
+    cond = [F.col("__block") == F.col("__bloom.block")]
+    cond += [out[g] == F.col(f"__bloom.{g}") for g in bloom.group_cols]
+    cond += [
+        F.expr(f"getbit(__bloom.bits[CAST(__places[{i}] DIV {WORD_BITS} AS INT)], __places[{i}] % {WORD_BITS}) = 1")
+        for i in range(bloom.n_hashes)
+    ]
+    return out.join(bloom.blocks.alias("__bloom"), cond, "left_semi").drop("__block", "__places")

@@ -1,9 +1,9 @@
 """Equi-joins of keyed text lines with bag semantics, in five join types.
 
-Outer and anti variants are unions of an inner join and one-sided anti joins.
-All pieces shuffle each side once by key (the exchanges are reused), and every
-piece is a join type that adaptive execution can split when one key is hot;
-Spark's native full outer join cannot be split that way.
+Inner and one-sided outer joins are Spark's own, which adaptive execution can
+split when one key is hot. It can't split a full outer join, so that one is a
+left outer join and the right lines without a partner; those are found against
+the distinct keys of the other side, as are the lines of an anti join.
 """
 
 from __future__ import annotations
@@ -33,18 +33,14 @@ def join_keyed(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFra
         raise ValueError(f"unknown join type {how!r}; expected one of {JOIN_TYPES}")
     lft = left.select("key", F.col("line").alias("left_line"))
     rgt = right.select("key", F.col("line").alias("right_line"))
-    parts = []
-    if kind != "anti":
-        parts.append(lft.join(rgt, "key"))
-    if kind in ("leftouter", "fullouter", "anti"):
-        parts.append(lft.join(rgt, "key", "left_anti").withColumn("right_line", F.lit(None).cast("string")))
-    if kind in ("rightouter", "fullouter", "anti"):
-        only_right = rgt.join(lft, "key", "left_anti")
-        parts.append(only_right.select("key", F.lit(None).cast("string").alias("left_line"), "right_line"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    if kind in ("inner", "leftouter", "rightouter"):
+        return lft.join(rgt, "key", {"inner": "inner", "leftouter": "left", "rightouter": "right"}[kind])
+    only_right = rgt.join(lft.select("key").distinct(), "key", "left_anti")
+    only_right = only_right.select("key", F.lit(None).cast("string").alias("left_line"), "right_line")
+    if kind == "fullouter":
+        return lft.join(rgt, "key", "left").unionByName(only_right)
+    only_left = lft.join(rgt.select("key").distinct(), "key", "left_anti")
+    return only_left.withColumn("right_line", F.lit(None).cast("string")).unionByName(only_right)
 
 
 def key_faults(lines: DataFrame, side: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import INTEGER_PATTERN, java_trim
 from tripflow.runtime import with_columns_once
 
-# A comma with an even number of double quotes after it lies outside quotes.
-COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields; Unicode reserves it for such internal use, so no text holds it.
+FIELD_END = "\ufdd0"
 
 QA_COLUMNS = [
     ("row_id", "bigint"),
@@ -31,6 +31,13 @@ OUTPUT_ORDER = [
 ]
 
 
+def quoted_fields(line: Column) -> Column:
+    """Fields between the commas outside double quotes, which open and close from the left."""
+    pieces = F.split(line, '"', -1)
+    marked = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))).otherwise(piece))
+    return F.split(F.array_join(marked, '"'), FIELD_END, -1)
+
+
 def unquote(field: Column) -> Column:
     """A field wholly in double quotes loses them; a doubled quote inside stands for one."""
     inner = F.regexp_extract(field, r'(?s)^"(.*)"$', 1)
@@ -39,7 +46,7 @@ def unquote(field: Column) -> Column:
 
 def with_qa_parts(lines: DataFrame) -> DataFrame:
     """Add the 12 typed columns (NULL where unusable) and ``reason`` (NULL for a good record)."""
-    fields = F.split(F.col("line"), COMMA_OUTSIDE_QUOTES, -1)
+    fields = quoted_fields(F.col("line"))
     staged = with_columns_once(lines, __fields=fields)
     values = {}
     bad = []

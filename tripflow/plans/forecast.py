@@ -3,10 +3,9 @@
 Seasonal average: the forecast for an hour of the coming week is the mean
 count at the same weekday and hour over the last ``weeks`` weeks (weeks
 without trips count as zero).  It is a pure aggregation: each trip is moved
-forward by whole weeks into the forecast week and counted there, so the plan
-is one scan, one scalar subquery for the end of history, and one partially
-aggregated shuffle keyed by (cell, hour) -- no per-cell Python and no
-per-cell model state.
+forward by whole weeks into the forecast week and counted there.  Trips are
+parsed once into hourly counts, which also tell where history ends.  Pickups
+later than their line's arrival are typing errors and don't count.
 """
 
 from __future__ import annotations
@@ -14,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.time import wall_clock_hour
 from tripflow.operators.trips import trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
+from tripflow.runtime import cut_lineage
 from tripflow.sources import tables
 
 HISTORY_WEEKS = 4
@@ -24,7 +25,7 @@ WEEK_HOURS = 7 * 24
 
 def hourly_cell_counts(trips: DataFrame) -> DataFrame:
     """Trips per (cell, pickup hour)."""
-    hourly = trips.select("cell", F.date_trunc("hour", "pickup_ts").cast("timestamp_ntz").alias("pickup_hour"))
+    hourly = trips.select("cell", wall_clock_hour(F.col("pickup_ts")).alias("pickup_hour"))
     return hourly.groupBy("cell", "pickup_hour").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -48,14 +49,16 @@ def seasonal_forecast(hourly: DataFrame, weeks: int = HISTORY_WEEKS) -> DataFram
 
 def cell_demand_forecast_query(spark: SparkSession, tables_dir: str, weeks: int = HISTORY_WEEKS) -> DataFrame:
     """Forecast trips per cell and hour for the week after the last pickup hour in the data."""
-    trips = trip_records(tables.trip_lines(spark, tables_dir))
-    trips = trips.where(F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull())
-    return seasonal_forecast(hourly_cell_counts(trips), weeks)
+    lines = tables.trip_lines(spark, tables_dir, "line_id", "received_at", "line")
+    trips = trip_records(lines, keep=("line_id", "received_at"))
+    arrived = F.coalesce(F.col("pickup_ts") <= F.col("received_at"), F.lit(True))
+    trips = trips.where(F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull() & arrived)
+    return seasonal_forecast(cut_lineage(hourly_cell_counts(trips)), weeks)
 
 
 CELL_DEMAND_FORECAST_SQL = TRIP_PARTS_CTE + """
 , hourly AS (SELECT cell, date_trunc('hour', pickup_ts) AS pickup_hour, count(*) AS n FROM records
-             WHERE pickup_ts IS NOT NULL AND cell IS NOT NULL GROUP BY 1, 2),
+             WHERE pickup_ts IS NOT NULL AND cell IS NOT NULL AND coalesce(pickup_ts <= received_at, true) GROUP BY 1, 2),
 s AS (SELECT max(pickup_hour) + INTERVAL 1 HOUR AS start FROM hourly),
 recent AS (SELECT cell, n, pickup_hour, CAST(date_diff('hour', pickup_hour, s.start) AS BIGINT) AS back FROM hourly, s),
 shifted AS (SELECT cell, n, pickup_hour + to_hours(CAST((floor((back - 1) / 168) + 1) * 168 AS BIGINT)) AS forecast_hour

@@ -15,7 +15,6 @@ from tripflow.operators.aggregate import count_by, top_distinct_counts, top_k, t
 from tripflow.operators.bloom import bloom_probe, build_bloom
 from tripflow.operators.trips import trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
-from tripflow.runtime import broadcast_if_small
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_lines, write_tab_lines
 
@@ -83,10 +82,10 @@ def slot_hotspots_exact_query(spark: SparkSession, tables_dir: str, slot_set: st
 
 
 def slot_trip_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trips in each valid slot of every set; empty slots count 0."""
+    """Trips in each valid slot of every set; empty slots count 0. A week has 168 slots, so their counts are broadcast."""
     slots = valid_slots(tables.time_slots(spark, tables_dir))
     per_slot = count_by(_timed_trips(spark, tables_dir).select("dow", F.col("hour24").alias("hour")), "dow", "hour")
-    joined = slots.join(broadcast_if_small(per_slot), ["dow", "hour"], "left")
+    joined = slots.join(F.broadcast(per_slot), ["dow", "hour"], "left")
     return joined.select("slot_set", "dow", "hour", F.coalesce("n", F.lit(0)).alias("n"))
 
 
@@ -95,7 +94,7 @@ def slot_hotspots_per_set_query(spark: SparkSession, tables_dir: str, k: int = 5
     slots = valid_slots(tables.time_slots(spark, tables_dir))
     trips = _timed_trips(spark, tables_dir).where(F.col("cell").isNotNull())
     per_slot_cell = count_by(trips.select("dow", F.col("hour24").alias("hour"), "cell"), "dow", "hour", "cell")
-    in_sets = per_slot_cell.join(broadcast_if_small(slots), ["dow", "hour"])
+    in_sets = per_slot_cell.join(slots, ["dow", "hour"])
     per_set = in_sets.groupBy("slot_set", "cell").agg(F.sum("n").alias("n"))
     top = top_k_per_group(per_set, ["slot_set"], [F.col("n").desc(), F.col("cell")], k)
     return top.select("slot_set", F.col("rank").cast("int"), "cell", "n")

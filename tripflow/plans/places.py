@@ -14,7 +14,6 @@ from tripflow.operators.aggregate import count_by
 from tripflow.operators.places import geocode_rejects, normalize_place, place_cells
 from tripflow.operators.trips import trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
-from tripflow.runtime import broadcast_if_small
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
 
@@ -39,7 +38,7 @@ def place_trips(spark: SparkSession, tables_dir: str, places: DataFrame | None =
     trips = trip_records(tables.trip_lines(spark, tables_dir)).where(
         F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull()
     )
-    return trips.join(broadcast_if_small(places.select("place", "cell")), "cell")
+    return trips.join(places.select("place", "cell"), "cell")
 
 
 def place_hourly_profile_query(spark: SparkSession, tables_dir: str, clock: int = 12) -> DataFrame:
@@ -72,14 +71,10 @@ def place_cell_trip_lines_query(spark: SparkSession, tables_dir: str, place: str
     target = place_cells_query(spark, tables_dir).where(F.col("place") == normalize_place(F.lit(place)))
     lines = tables.trip_lines(spark, tables_dir, "line_id", "line")
     trips = trip_records(lines, keep=("line_id", "line")).where(F.col("cell").isNotNull())
-    joined = trips.join(broadcast_if_small(target.select("cell")), "cell")
+    joined = trips.join(target.select("cell"), "cell")
     return joined.select("line_id", "pickup_ts", "line")
 
 
-def write_place_profile_text(profile: DataFrame, out_path: str) -> None:
-    write_tab_lines(profile, out_path, ["place", "hour", "n"], order_by=["place", "hour"])
-
-
 # --- check SQL (DuckDB) ----------------------------------------------------
 
 PLACE_CELLS_CTES = r"""

@@ -12,7 +12,7 @@ from tripflow.operators.trips import trip_records
 from tripflow.plans.places import place_cells_query
 from tripflow.plans.trip_counts import trips_per_cell_query
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
-from tripflow.runtime import broadcast_if_small, cut_lineage
+from tripflow.runtime import cut_lineage
 from tripflow.sources import tables
 
 # Relative standard deviation asked of HyperLogLog++ for per-date distinct cells.
@@ -65,7 +65,7 @@ def hotspot_regions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     probes = busy.select(F.col("cell").alias("src"), "lat_i", "lon_i", F.explode(steps).alias("d")).select(
         "src", (F.col("lat_i") + F.col("d.dlat")).alias("lat_i"), (F.col("lon_i") + F.col("d.dlon")).alias("lon_i")
     )
-    edges = probes.join(broadcast_if_small(busy.select(F.col("cell").alias("dst"), "lat_i", "lon_i"), 2000), ["lat_i", "lon_i"])
+    edges = probes.join(F.broadcast(busy.select(F.col("cell").alias("dst"), "lat_i", "lon_i")), ["lat_i", "lon_i"])
     labels = connected_min_labels(busy.select(F.col("cell").alias("node")), edges.select("src", "dst"), checkpoint=cut_lineage)
     tagged = busy.join(labels.withColumnRenamed("node", "cell"), "cell")
     regions = tagged.groupBy("label").agg(F.count(F.lit(1)).alias("region_cells"), F.sum("n").alias("region_trips"))

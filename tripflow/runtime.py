@@ -1,4 +1,4 @@
-"""Session-level helpers: the shared scratch folder and size-checked broadcasts."""
+"""Session-level helpers: the shared scratch folder and lineage."""
 
 from __future__ import annotations
 
@@ -7,11 +7,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be shipped to every executor.  Sides
-# that pass the check are dimension-sized (places, slots, filter words); larger
-# sides fall back to a shuffle join planned by Catalyst and adaptive execution.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
@@ -46,15 +41,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def with_columns_once(df: DataFrame, **exprs) -> DataFrame:
     """Add columns that are evaluated exactly once per row.
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripflow.functions.time import wall_clock_hour
 from tripflow.operators.aggregate import top_distinct_counts
 from tripflow.operators.joins import keyed
 from tripflow.operators.trips import RECORD_COLUMNS, with_trip_parts
@@ -173,7 +174,7 @@ def start_comment_user_join(comments: DataFrame, users: DataFrame, out_path: str
 def start_arrivals_per_hour(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Lines received and lines quarantined per hour of arrival."""
     parts = parsed_trips(lines)
-    counts = parts.groupBy(F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour_start")).agg(
+    counts = parts.groupBy(wall_clock_hour(F.col("received_at")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("n_lines"), F.count(F.col("reason")).alias("n_rejected")
     )
     return _update_changelog(counts, out_path, checkpoint, available_now, interval)
