@@ -1,7 +1,7 @@
 """Language identification with interpolated Kneser-Ney character models.
 
 One model of four-character runs is fitted for each language, on at most
-``SAMPLE_PER_LANGUAGE`` labelled documents. The models of all languages share
+``SAMPLE_PER_LANGUAGE`` different labelled texts. The models of all languages share
 sorted hash arrays: for every run seen in any language, a row holds its log
 probability in each of them, and for every context the log weight of falling
 back to shorter runs. A text goes to the language with the lowest cross-entropy
@@ -183,10 +183,15 @@ def posteriors(entropies: np.ndarray, sharpness: float) -> np.ndarray:
 
 def fit_models(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModels | None:
     """Models from rows with text and lang; None if there are none. The sample is all that reaches the driver."""
-    order = F.xxhash64("text")
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-    rows = rows.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order, "text")))
-    sample = rows.where(F.col("rank") <= per_language).toPandas().sort_values(["lang", "rank"])
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    rows = rows.select("lang", "text", F.xxhash64("text").alias("hash"))
+    # About twice the texts needed have a hash below their language's limit, so the sort sees few rows at any scale.
+    share = F.least(F.lit(1.0), 2.0 * per_language / F.greatest(F.approx_count_distinct("hash"), F.lit(1)))
+    limits = rows.groupBy("lang").agg(share.alias("share"))
+    near = rows.join(F.broadcast(limits), "lang").where(F.pmod("hash", F.lit(1_000_003)) < F.col("share") * 1_000_003)
+    distinct = near.groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    ranked = distinct.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
+    sample = ranked.where(F.col("rank") <= per_language).drop("hash").toPandas().sort_values(["lang", "rank"])
     if sample.empty:
         return None
     aside = sample["rank"] % CALIBRATE_EVERY == 0
