@@ -8,8 +8,24 @@ from pyspark.sql import functions as F
 from tripflow.functions.geo import pad_coordinate
 from tripflow.functions.text import DECIMAL_PATTERN, java_trim
 
-_LAT = "$.results[0].geometry.location.lat"
-_LNG = "$.results[0].geometry.location.lng"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _is_json(body: Column) -> Column:
+    """Whether the whole text is one JSON value; as the only element of an array, nothing can follow it unseen."""
+    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+
+
+def _coordinate(name: str) -> Column:
+    """A member of the first result's location as written in ``body``.
+
+    JSON readers turn the number 40.758000 into 40.758, so its text is taken
+    from the body itself when it stands for the same number.
+    """
+    value = F.get_json_object("body", f"$.results[0].geometry.location.{name}")
+    written = F.regexp_extract("body", rf'"location"\s*:\s*\{{[^{{}}]*"{name}"\s*:\s*([-0-9][-+0-9.eE]*)', 1)
+    return F.when(written.try_cast("double") == value.try_cast("double"), written).otherwise(value)
 
 
 def normalize_place(name: Column) -> Column:
@@ -23,17 +39,14 @@ def with_reply_parts(responses: DataFrame) -> DataFrame:
     Reasons: empty_place, not_json, no_results (results missing, not an array
     or empty), no_location (first result lacks a numeric lat or lng).
     """
-    doc = F.try_parse_json("body")
-    results = F.try_variant_get(doc, "$.results", "array<variant>")
-    lat = F.try_variant_get(doc, _LAT, "string")
-    lon = F.try_variant_get(doc, _LNG, "string")
+    n_results = F.json_array_length(F.get_json_object("body", "$.results"))
     staged = responses.select(
         "*",
         normalize_place(F.col("place")).alias("place_key"),
-        doc.isNull().alias("__not_json"),
-        F.coalesce(F.size(results), F.lit(0)).alias("__n_results"),
-        lat.alias("lat"),
-        lon.alias("lon"),
+        (~_is_json(F.col("body"))).alias("__not_json"),
+        F.coalesce(n_results, F.lit(0)).alias("__n_results"),
+        _coordinate("lat").alias("lat"),
+        _coordinate("lng").alias("lon"),
     )
     numeric = F.col("lat").rlike(DECIMAL_PATTERN) & F.col("lon").rlike(DECIMAL_PATTERN)
     reason = (
