@@ -6,6 +6,8 @@ code generation, and Catalyst prunes whatever a later step does not read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,18 +91,32 @@ def with_trip_parts(lines: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-RECORD_COLUMNS = ["pickup_ts", "dow", "hour12", "hour24", "cell", "amount"]
+TIME_COLUMNS = ("pickup_ts", "dow", "hour12", "hour24")
+RECORD_COLUMNS = (*TIME_COLUMNS, "cell", "amount")
 
 
-def trip_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+def trip_records(
+    lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id",), columns: Sequence[str] = RECORD_COLUMNS
+) -> DataFrame:
     """Typed trips: every non-header line with at least six fields.
 
     pickup_ts is NULL when the pickup text is not a real ``yyyy-MM-dd HH:mm:ss``
     (slashes allowed); dow/hour12/hour24 follow it.  cell is the drop-off grid
-    cell or NULL; amount is the total as FLOAT or NULL.
+    cell or NULL; amount is the total as FLOAT or NULL.  Only what the chosen
+    ``columns`` need is parsed.
     """
-    parts = with_trip_parts(lines, line)
-    return parts.where("is_record").select(*keep, *RECORD_COLUMNS)
+    is_header = F.coalesce(java_trim(_f(DISTANCE_AT)) == HEADER_MARK, F.lit(False))
+    records = trip_fields(lines, line).where((F.col("n_fields") >= MIN_FIELDS) & ~is_header)
+    typed = {
+        "pickup_ts": parse_wall_clock(_f(PICKUP_AT)),
+        "cell": grid_cell(_f(DROPOFF_LAT_AT), _f(DROPOFF_LON_AT)),
+        "amount": to_float_or_null(java_trim(_f(TOTAL_AMOUNT_AT))),
+    }
+    needed = {"pickup_ts" if c in TIME_COLUMNS else c for c in columns}
+    records = with_columns_once(records, **{name: parsed for name, parsed in typed.items() if name in needed})
+    hour24 = F.hour("pickup_ts")
+    parts = {"dow": F.dayofweek("pickup_ts"), "hour12": hour12(hour24), "hour24": hour24}
+    return records.select(*keep, *[parts[c].alias(c) if c in parts else c for c in columns])
 
 
 def trip_rejects(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ("line_id", "file", "line")) -> DataFrame:

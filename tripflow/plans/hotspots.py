@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by, top_distinct_counts, top_k, top_k_per_group
 from tripflow.operators.bloom import bloom_probe, build_bloom
-from tripflow.operators.trips import trip_records
+from tripflow.operators.trips import TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_lines, write_tab_lines
@@ -37,7 +37,7 @@ def slot_weekdays(slots: DataFrame, slot_set: str) -> DataFrame:
 
 def _timed_trips(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     lines = tables.trip_lines(spark, tables_dir, *sorted(set(keep) | {"line_id", "line"}))
-    return trip_records(lines, keep=keep).where(F.col("pickup_ts").isNotNull())
+    return trip_records(lines, keep=keep, columns=(*TIME_COLUMNS, "cell")).where(F.col("pickup_ts").isNotNull())
 
 
 def slot_day_trips(spark: SparkSession, tables_dir: str, slot_set: str = LATE_SATURDAY, keep=("line_id",)) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by
-from tripflow.operators.trips import trip_records
+from tripflow.operators.trips import TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
@@ -20,7 +20,7 @@ from tripflow.sources.sinks import write_tab_lines
 
 def eligible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip records with both a pickup time and a total amount."""
-    trips = trip_records(tables.trip_lines(spark, tables_dir))
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=(*TIME_COLUMNS, "amount"))
     return trips.where(F.col("pickup_ts").isNotNull() & F.col("amount").isNotNull())
 
 

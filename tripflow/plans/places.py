@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by
 from tripflow.operators.places import geocode_rejects, normalize_place, place_cells
-from tripflow.operators.trips import trip_records
+from tripflow.operators.trips import TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
@@ -35,7 +35,7 @@ def run_geocode_reply_rejects(spark: SparkSession, tables_dir: str, out_path: st
 def place_trips(spark: SparkSession, tables_dir: str, places: DataFrame | None = None) -> DataFrame:
     """Trip records with a pickup time whose cell is some place's cell, tagged with the place."""
     places = place_cells_query(spark, tables_dir) if places is None else places
-    trips = trip_records(tables.trip_lines(spark, tables_dir)).where(
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=(*TIME_COLUMNS, "cell")).where(
         F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull()
     )
     return trips.join(places.select("place", "cell"), "cell")
@@ -70,7 +70,7 @@ def place_cell_trip_lines_query(spark: SparkSession, tables_dir: str, place: str
     """Raw trip lines whose drop-off cell is the cell of one named place, whatever their pickup time."""
     target = place_cells_query(spark, tables_dir).where(F.col("place") == normalize_place(F.lit(place)))
     lines = tables.trip_lines(spark, tables_dir, "line_id", "line")
-    trips = trip_records(lines, keep=("line_id", "line")).where(F.col("cell").isNotNull())
+    trips = trip_records(lines, keep=("line_id", "line"), columns=("pickup_ts", "cell")).where(F.col("cell").isNotNull())
     joined = trips.join(target.select("cell"), "cell")
     return joined.select("line_id", "pickup_ts", "line")
 

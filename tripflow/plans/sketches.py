@@ -29,7 +29,7 @@ PLACE_FILTER_FPP = 0.01
 
 def approx_distinct_cells_per_day_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct drop-off cells per pickup date (HyperLogLog++ sketches merged per date)."""
-    trips = trip_records(tables.trip_lines(spark, tables_dir))
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=("pickup_ts", "cell"))
     trips = trips.where(F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull())
     return trips.groupBy(F.to_date("pickup_ts").alias("pickup_date")).agg(
         F.approx_count_distinct("cell", DISTINCT_RSD).alias("approx_cells")
@@ -38,7 +38,7 @@ def approx_distinct_cells_per_day_query(spark: SparkSession, tables_dir: str) ->
 
 def heavy_hitter_cells_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells with at least 1% of trips, with estimated counts, from one pass over the trips."""
-    trips = trip_records(tables.trip_lines(spark, tables_dir)).where(F.col("cell").isNotNull())
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=["cell"]).where(F.col("cell").isNotNull())
     merged = cut_lineage(heavy_hitters(trips, "cell", HEAVY_SHARE, HEAVY_COUNTERS))
     total = merged.where(F.col("key").isNull()).select(F.coalesce(F.sum("est"), F.lit(0))).scalar()
     keep = merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(HEAVY_KEEP_SHARE) * total))
@@ -51,7 +51,7 @@ def hotspot_regions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     At most 1/0.0005 = 2000 cells can be busy, so the neighbour join
     broadcasts the busy set; regions come from iterative label propagation.
     """
-    counts = trips_per_cell_query(spark, tables_dir)
+    counts = cut_lineage(trips_per_cell_query(spark, tables_dir))
     total = counts.select(F.sum("n")).scalar()
     busy = counts.where((F.col("n") >= F.lit(BUSY_SHARE) * total) & F.col("cell").rlike(CELL_PATTERN))
     busy = cut_lineage(
@@ -76,7 +76,7 @@ def bloom_filtered_trips_by_place_query(spark: SparkSession, tables_dir: str, fp
     """Trips whose cell a Bloom filter of the place cells accepts: a cheap pre-filter before exact profiles."""
     cells = place_cells_query(spark, tables_dir).select("cell").distinct()
     bloom = build_bloom(cells, ["cell"], cells.count(), fpp)
-    trips = trip_records(tables.trip_lines(spark, tables_dir)).where(F.col("cell").isNotNull())
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=["cell"]).where(F.col("cell").isNotNull())
     return bloom_probe(trips, bloom, ["cell"]).select("line_id", "cell")
 
 

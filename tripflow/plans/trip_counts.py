@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import argmax_per_group, count_by, top_distinct_counts, top_k_per_group
-from tripflow.operators.trips import coarse_cell, trip_fields, trip_records, trip_rejects, with_trip_parts
+from tripflow.operators.trips import TIME_COLUMNS, coarse_cell, trip_fields, trip_records, trip_rejects, with_trip_parts
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.runtime import new_work_dir
 from tripflow.sources import tables
@@ -18,16 +18,10 @@ from tripflow.sources.sinks import write_lines, write_tab_lines
 from tripflow.sources.text import scan_counts
 
 
-def _records(spark: SparkSession, tables_dir: str, *keep: str) -> DataFrame:
-    return trip_records(tables.trip_lines(spark, tables_dir), keep=keep or ("line_id",))
-
-
-def _timed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _records(spark, tables_dir).where(F.col("pickup_ts").isNotNull())
-
-
-def _celled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _records(spark, tables_dir).where(F.col("cell").isNotNull())
+def _timed(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """Trips with a pickup time: its columns and ``more``."""
+    lines = tables.trip_lines(spark, tables_dir)
+    return trip_records(lines, columns=(*TIME_COLUMNS, *more)).where(F.col("pickup_ts").isNotNull())
 
 
 # --- parsing -----------------------------------------------------------------
@@ -40,7 +34,7 @@ def trip_fields_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trip_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed trip table."""
-    return _records(spark, tables_dir)
+    return trip_records(tables.trip_lines(spark, tables_dir))
 
 
 def run_trip_records(spark: SparkSession, tables_dir: str, out_path: str) -> None:
@@ -93,7 +87,7 @@ def trips_per_hour24_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trips_per_cell_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return count_by(_celled(spark, tables_dir), "cell")
+    return count_by(trip_records(tables.trip_lines(spark, tables_dir), columns=["cell"]).where(F.col("cell").isNotNull()), "cell")
 
 
 def trips_per_coarse_cell_query(spark: SparkSession, tables_dir: str, width: int = 6) -> DataFrame:
@@ -105,12 +99,12 @@ def weekday_hour_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def cell_weekday_hour_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    timed = _timed(spark, tables_dir).where(F.col("cell").isNotNull())
+    timed = _timed(spark, tables_dir, "cell").where(F.col("cell").isNotNull())
     return count_by(timed.select("cell", "dow", F.col("hour24").alias("hour")), "cell", "dow", "hour")
 
 
 def cell_daily_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    timed = _timed(spark, tables_dir).where(F.col("cell").isNotNull())
+    timed = _timed(spark, tables_dir, "cell").where(F.col("cell").isNotNull())
     return count_by(timed.select(F.to_date("pickup_ts").alias("pickup_date"), "cell"), "pickup_date", "cell")
 
 
@@ -121,7 +115,7 @@ def peak_hour_per_weekday_query(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def top_cells_per_hour_query(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    timed = _timed(spark, tables_dir).where(F.col("cell").isNotNull())
+    timed = _timed(spark, tables_dir, "cell").where(F.col("cell").isNotNull())
     counts = count_by(timed.select(F.col("hour24").alias("hour"), "cell"), "hour", "cell")
     top = top_k_per_group(counts, ["hour"], [F.col("n").desc(), F.col("cell")], k)
     return top.select("hour", F.col("rank").cast("int"), "cell", "n")
