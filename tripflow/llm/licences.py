@@ -5,7 +5,8 @@ text are passages. The size of a passage is its number of word pairs. A passage
 of a pairs can reach a coefficient t with a template of b pairs only if
 t/(2-t) <= a/b <= (2-t)/t, so each template is listed under the sizes it can
 match, longer passages are dropped before any pair is hashed, and the others
-find their candidates by an equi-join on size. The coefficient itself compares
+find their candidates by an equi-join on size. A template list of moderate size
+is broadcast, so that passages aren't shuffled. The coefficient itself compares
 the distinct pairs.
 
 Nulls: a NULL or empty text matches nothing. Equal matches of one template
@@ -26,6 +27,8 @@ from tripflow.llm.words import ASCII_MARKS, hash_each, lower_ascii, split_words,
 from tripflow.runtime import with_columns_once
 
 MIN_DICE = 0.8
+# Templates that take no more bytes than this, once listed under all their sizes, are broadcast.
+BROADCAST_BYTES = 64 * 1024 * 1024
 BLANK_LINES = r"\n[\x20\x09-\x0D]*\n"
 
 
@@ -50,9 +53,11 @@ def licence_matches(docs: DataFrame, templates: DataFrame, min_dice: float = MIN
     """
     ratio = (2 - min_dice) / min_dice
     known = with_pairs(templates.select("licence", "template"), "template").drop("template")
-    largest = known.select(F.max("size")).first()[0]
+    largest, listed_pairs = known.select(F.max("size"), F.sum(F.col("size") * F.col("size")) * (ratio - 1 / ratio)).first()
     sizes = F.sequence(F.ceil(F.col("size") / ratio - 1e-9), F.floor(F.col("size") * ratio + 1e-9))
     known = known.select("licence", F.col("pairs").alias("known"), F.explode(sizes).alias("size"))
+    if 8 * (listed_pairs or 0) <= BROADCAST_BYTES:
+        known = F.broadcast(known)
 
     found = docs.select("doc_id", F.explode(passages(F.col("text"))).alias("passage"))
     found = with_pairs(found, "passage", math.ceil((largest or 0) * ratio)).join(known, "size")
