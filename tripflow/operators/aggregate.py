@@ -56,3 +56,22 @@ def argmax_per_group(df: DataFrame, group_cols: Sequence[str], value: str, tie_k
     return df.groupBy(*group_cols).agg(best.alias("__best")).select(
         *group_cols, (-F.col("__best.neg_tie")).alias(tie_key), F.col("__best.v").alias(value)
     )
+
+
+def number_per_group(df: DataFrame, group: str, by: str, name: str = "position") -> DataFrame:
+    """Number the rows of each group 1, 2, 3 ... by the integer column ``by``, without a whole group in one task.
+
+    ``by`` is cut into ranges of about equal numbers of rows. Rows are numbered
+    inside their range, after the counted rows of the ranges before it. ``df``
+    is read several times.
+    """
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = df.agg(F.percentile_approx(by, [i / ranges for i in range(ranges)])).first()[0] or []
+    starts = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
+    placed = df.withColumn("__range", F.size(F.filter(starts, lambda start: start <= F.col(by))))
+    counts = placed.groupBy(group, "__range").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(group, "__range", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    rank = F.row_number().over(Window.partitionBy(group, "__range").orderBy(by))
+    numbered = placed.withColumn("__rank", rank).join(counts, [group, "__range"])
+    return numbered.select(*df.columns, (F.col("__before") + F.col("__rank")).alias(name))

@@ -17,11 +17,14 @@ from tripflow.operators.trips import TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_lines, write_tab_lines
+from tripflow.sources.text import scan_counts, scan_lines
 
 LATE_SATURDAY = "late_saturday"
 # Slot filters are sized for 500 keys at a 10% false-positive rate.
 SLOT_FILTER_KEYS = 500
 SLOT_FILTER_FPP = 0.1
+# Folders of the saved steps of the hotspot job.
+HOTSPOT_STEPS = ("filtered", "counts", "top")
 
 
 def valid_slots(slots: DataFrame) -> DataFrame:
@@ -57,13 +60,22 @@ def slot_hotspots_query(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
     return top_distinct_counts(counts, "cell", k)
 
 
-def run_slot_hotspots(spark: SparkSession, tables_dir: str, lines_out: str, counts_out: str, top_out: str, k: int = 5) -> None:
-    """Write the selected raw lines, ``cell TAB n`` for every cell, then the top rows in ascending n."""
-    write_lines(slot_filtered_lines_query(spark, tables_dir), lines_out)
-    counts = count_by(slot_day_trips(spark, tables_dir).where(F.col("cell").isNotNull()), "cell")
-    write_tab_lines(counts, counts_out, ["cell", "n"])
-    top = slot_hotspots_query(spark, tables_dir, k).coalesce(1)
-    write_tab_lines(top, top_out, ["cell", "n"], order_by=["n"])
+def run_slot_hotspots(
+    spark: SparkSession, trip_files: str | list[str], slots: DataFrame, out_dir: str, slot_set: str = LATE_SATURDAY, k: int = 5
+) -> None:
+    """Hotspots of a slot set's weekdays from trip CSV files, folders or patterns, in three saved steps.
+
+    ``out_dir``/filtered gets the selected lines unchanged; /counts, made from
+    these, ``cell TAB n`` for every cell; /top, made from the counts, the ``k``
+    greatest distinct counts in ascending order.
+    """
+    filtered, saved_counts, top = (f"{out_dir.rstrip('/')}/{step}" for step in HOTSPOT_STEPS)
+    trips = trip_records(scan_lines(spark, trip_files), keep=("line",), columns=TIME_COLUMNS).where(F.col("pickup_ts").isNotNull())
+    write_lines(trips.join(F.broadcast(slot_weekdays(slots, slot_set)), "dow", "left_semi"), filtered)
+    trips = trip_records(scan_lines(spark, filtered), keep=(), columns=("cell",))
+    write_tab_lines(count_by(trips.where(F.col("cell").isNotNull()), "cell"), saved_counts, ["cell", "n"])
+    best = top_distinct_counts(scan_counts(spark, saved_counts, "cell"), "cell", k)
+    write_tab_lines(best.coalesce(1), top, ["cell", "n"], order_by=["n"])
 
 
 def _exact_slot_trips(spark: SparkSession, tables_dir: str, slots: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.text import java_trim
 from tripflow.operators.qa import qa_records, qa_rejects
+from tripflow.operators.ranking import ranks
 from tripflow.sources import tables
 
 DUMP_A = "qa_dump_a"
@@ -42,6 +44,40 @@ def qa_dump_diff_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return only_a.unionByName(only_b)
 
 
+def tag_answer_times(records: DataFrame) -> DataFrame:
+    """Per tag: questions, answered questions and the median seconds until the first answer.
+
+    A question's rows repeat per answer and dump; its tags and time are those of its smallest line_id.
+    """
+    records = records.where("question_id is not null and asked_at is not null")
+    first = F.min_by(F.struct("tags", "asked_at"), "line_id")
+    questions = records.groupBy("question_id").agg(first.alias("q")).select("question_id", "q.*")
+    answers = records.select("question_id", "answered_at").where("answered_at is not null").distinct()
+    times = questions.select("question_id", "asked_at").join(answers, "question_id").where("answered_at >= asked_at")
+    times = times.groupBy("question_id").agg(F.min(F.col("answered_at") - F.col("asked_at")).alias("seconds"))
+    tags = F.array_distinct(F.transform(F.split("tags", ","), lambda tag: java_trim(F.lower(tag))))
+    tagged = questions.join(times, "question_id", "left").select(F.explode(tags).alias("tag"), "seconds").where("tag <> ''")
+    # Few distinct waiting times share many questions, so the median works on counts.
+    counts = tagged.groupBy("tag", "seconds").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("tag").agg(
+        F.sum("n").alias("n_questions"),
+        F.coalesce(F.sum(F.when(F.col("seconds").isNotNull(), F.col("n"))), F.lit(0)).alias("n_answered"),
+        F.percentile("seconds", 0.5, F.col("n")).alias("median_seconds"),
+    )
+
+
+def tag_answer_times_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tag_answer_times(qa_records_query(spark, tables_dir))
+
+
+def answerer_rank_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users ranked by whose questions they answer; every distinct answer is a vote by the asker."""
+    votes = qa_records_query(spark, tables_dir).where("asker_id <> answerer_id and answer_id is not null")
+    votes = votes.select(F.col("asker_id").alias("voter"), F.col("answerer_id").alias("candidate"), "answer_id").distinct()
+    votes = votes.groupBy("voter", "candidate").agg(F.count(F.lit(1)).alias("n"))
+    return ranks(votes).select(F.col("user").alias("user_id"), "n_votes", "rank")
+
+
 QA_DUMP_DIFF_SQL = """
 SELECT line_id, 'a' AS side, line FROM qa_lines WHERE starts_with(file, 'qa_dump_a')
   AND line NOT IN (SELECT line FROM qa_lines WHERE starts_with(file, 'qa_dump_b'))

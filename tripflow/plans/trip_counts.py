@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.operators.aggregate import argmax_per_group, count_by, top_distinct_counts, top_k_per_group
+from tripflow.operators.aggregate import (
+    argmax_per_group, count_by, number_per_group, top_distinct_counts, top_k_per_group,
+)
 from tripflow.operators.trips import TIME_COLUMNS, coarse_cell, trip_fields, trip_records, trip_rejects, with_trip_parts
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
-from tripflow.runtime import new_work_dir
+from tripflow.runtime import cut_lineage, new_work_dir
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_lines, write_tab_lines
 from tripflow.sources.text import scan_counts
@@ -55,6 +57,12 @@ def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFram
     return count_by(trip_rejects_query(spark, tables_dir), "reason")
 
 
+def trip_reject_samples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines numbered by line_id within each reason, so that a dashboard can page through them."""
+    rejects = cut_lineage(trip_rejects(tables.trip_lines(spark, tables_dir), keep=("line_id", "line")))
+    return number_per_group(rejects, "reason", "line_id").select("reason", "position", "line_id", "line")
+
+
 def file_ingest_audit_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source file: lines, header lines, other quarantined lines, accepted lines, arrival span."""
     parts = with_trip_parts(tables.trip_lines(spark, tables_dir, "line_id", "file", "received_at", "line"))
@@ -189,6 +197,11 @@ FROM arr
 
 TRIP_RECORDS_SQL = TRIP_PARTS_CTE + "SELECT line_id, pickup_ts, dow, hour12, hour24, cell, amount FROM records"
 
+TRIP_REJECT_SAMPLES_SQL = TRIP_PARTS_CTE + """
+SELECT reason, row_number() OVER (PARTITION BY reason ORDER BY line_id) AS position, line_id, line
+FROM parts WHERE reason IS NOT NULL
+"""
+
 TRIP_REJECTS_SQL = TRIP_PARTS_CTE + "SELECT line_id, file, line, reason FROM parts WHERE reason IS NOT NULL"
 
 REJECT_REASON_COUNTS_SQL = TRIP_PARTS_CTE + "SELECT reason, count(*) AS n FROM parts WHERE reason IS NOT NULL GROUP BY reason"

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.text import java_trim, to_int_or_null
+from tripflow.operators.qa import qa_records
 from tripflow.operators.users import USER_COLUMNS, latest_versions, user_versions
 from tripflow.runtime import new_work_dir
 from tripflow.sources import tables
@@ -15,6 +17,26 @@ def latest_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_versions(user_versions(tables.user_lines(spark, tables_dir)))
 
 
+def user_posts(comments: DataFrame, records: DataFrame) -> DataFrame:
+    """Distinct (user_id, kind, post_id) of comment lines and question/answer records."""
+    fields = F.split("line", "\t", -1)
+    user, comment = (to_int_or_null(java_trim(F.get(fields, i)), "bigint") for i in (0, 1))
+    written = comments.select(user.alias("user_id"), F.lit("comment").alias("kind"), comment.alias("post_id"))
+    asked = F.struct(F.col("asker_id").alias("user_id"), F.lit("question").alias("kind"), F.col("question_id").alias("post_id"))
+    answered = F.struct(F.col("answerer_id").alias("user_id"), F.lit("answer").alias("kind"), F.col("answer_id").alias("post_id"))
+    posts = written.unionByName(records.select(F.inline(F.array(asked, answered))))
+    return posts.where("user_id is not null and post_id is not null").distinct()
+
+
+def user_activity_profile_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current record of every user with the number of comments, questions and answers they posted."""
+    posts = user_posts(tables.comment_lines(spark, tables_dir), qa_records(tables.qa_lines(spark, tables_dir)))
+    kinds = {"n_comments": "comment", "n_questions": "question", "n_answers": "answer"}
+    counts = posts.groupBy("user_id").agg(*[F.count(F.when(F.col("kind") == k, 1)).alias(n) for n, k in kinds.items()])
+    users = latest_user_records_query(spark, tables_dir).select("user_id", "display_name", "reputation")
+    return users.join(counts, "user_id", "left").fillna(0, list(kinds))
+
+
 class UserTable:
     """A user table kept current by merging batches of user lines, newest version per user winning.
 
