@@ -208,17 +208,14 @@ def similar_texts(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataF
     sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
     lanes = max(1, candidates.count() // PART)
     placed = candidates.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    placed = placed.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
-    lane = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(lanes)).cast("string")).otherwise(
-        F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))
-    )
-    placed = placed.select(F.col("node").alias("_key"), "component", "part", lane.alias("lane"))
-    placed = placed.groupBy("_key", "component", "part").agg(F.collect_list("lane").alias("lanes"))
+    placed = placed.select(F.col("node").alias("_key"), "component", "part", "parts")
     wanted = tables.saved(placed.join(texts.select("_key", "_id", "_copies"), "_key"), "candidates")
     found = docs.select("text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("_id"), F.xxhash64("text").alias("_key"))
-    found = found.join(wanted, ["_key", "_id"]).select(
-        F.explode("lanes").alias("lane"), "component", "part", F.col("_key").alias("key"), F.col("_copies").alias("copies"), "text"
+    found = found.join(wanted, ["_key", "_id"]).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    lane = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(lanes)).cast("string")).otherwise(
+        F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))
     )
+    found = found.select(lane.alias("lane"), "component", "part", F.col("_key").alias("key"), F.col("_copies").alias("copies"), "text")
 
     def compare_once(rows: pa.Table) -> pa.Table:
         _, first = np.unique(rows.column("key").to_numpy(), return_index=True)  # rows may repeat
