@@ -25,7 +25,9 @@ def test_licences_match_plain_comparison(spark):
     got = {(r.doc_id, r.licence): round(r.dice, 9) for r in licences.licence_matches(docs, templates).collect()}
     want = {}
     for i, text in enumerate(texts):
-        for passage in [*(text or "").split("\n"), *re.split(r"\n\s*\n", text or ""), text or ""]:
+        units = re.split(r"\n|(?<=[.!?])[\"')\]]*\s+", text or "")
+        runs = {" ".join(units[start:end]) for start in range(len(units)) for end in range(start + 1, len(units) + 1)}
+        for passage in runs:
             n, a = pairs(passage)
             for name, template in TEMPLATES:
                 m, b = pairs(template)
@@ -34,6 +36,17 @@ def test_licences_match_plain_comparison(spark):
     assert got == want and {(3, "MIT"), (7, "MIT")} <= set(got)
 
 
+def test_licences_inside_longer_texts(spark):
+    """Texts made up for the test: a licence of several paragraphs and a short notice, each amid other words."""
+    paragraphs = MIT_TEXT.strip().replace("conditions:\n", "conditions:\n\n").replace("Software.\nTHE", "Software.\n\nTHE")
+    texts = ["word " * 500 + "\n\n" + paragraphs + "\n\n" + "more " * 500, "Copyright 2020 Foo Ltd. All rights reserved.",
+             "All rights reserved. " * 3 + "Some rights."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    templates = spark.createDataFrame(TEMPLATES, "licence string, template string")
+    got = {(r.doc_id, r.licence): (r.dice, r.n_passages) for r in licences.licence_matches(docs, templates).collect()}
+    assert got == {(0, "MIT"): (1, 1), (1, "all-rights-reserved"): (1, 1), (2, "all-rights-reserved"): (1, 1)}
+
+
 def test_shards_are_even_and_keep_groups(spark, tmp_path):
     rows = [(i, f"text {i}" if i % 3 else f"same {i % 60}") for i in range(1003)] + [(None, None), (None, ""), (7, "text 7")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
