@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from tripflow.llm import licences, sharding, warc
-from tripflow.llm.licence_texts import MIT_TEXT, TEMPLATES
+from tripflow.llm.licence_texts import BSD_2_TEXT, BSD_3_TEXT, GPL_2_NOTICE, MIT_TEXT, TEMPLATES
 
 
 def pairs(text):
@@ -23,14 +23,13 @@ def test_licences_match_plain_comparison(spark):
     docs = spark.createDataFrame(list(enumerate(texts)) + [(3, altered)], "doc_id long, text string")
     templates = spark.createDataFrame(TEMPLATES, "licence string, template string")
     got = {(r.doc_id, r.licence): round(r.dice, 9) for r in licences.licence_matches(docs, templates).collect()}
-    want = {}
+    want, known = {}, [(name, *pairs(template)) for name, template in TEMPLATES]
     for i, text in enumerate(texts):
         units = re.split(r"\n|(?<=[.!?])[\"')\]]*\s+", text or "")
         runs = {" ".join(units[start:end]) for start in range(len(units)) for end in range(start + 1, len(units) + 1)}
         for passage in runs:
             n, a = pairs(passage)
-            for name, template in TEMPLATES:
-                m, b = pairs(template)
+            for name, m, b in known:
                 if n > 0 and 2 / 3 <= n / m <= 3 / 2 and (dice := 2 * len(a & b) / (len(a) + len(b))) >= 0.8:
                     want[i, name] = max(round(dice, 9), want.get((i, name), 0))
     assert got == want and {(3, "MIT"), (7, "MIT")} <= set(got)
@@ -47,6 +46,17 @@ def test_licences_inside_longer_texts(spark):
     assert got == {(0, "MIT"): (1, 1), (1, "all-rights-reserved"): (1, 1), (2, "all-rights-reserved"): (1, 1)}
 
 
+def test_best_licence_wins(spark):
+    """Texts made up for the test around one licence each."""
+    short = {"BSD-2-Clause": BSD_2_TEXT, "BSD-3-Clause": BSD_3_TEXT, "GPL-2.0": GPL_2_NOTICE}
+    texts = [(name, f"Intro.\n\n{text}\nEnd.") for name, text in [*short.items(), *TEMPLATES]]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    templates = spark.createDataFrame(TEMPLATES, "licence string, template string")
+    got = sorted((r.doc_id, r.licence, r.dice) for r in licences.licence_matches(docs, templates).collect())
+    assert got == [(i, name, 1.0) for i, (name, _) in enumerate(texts)]
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"} <= {n for n, t in TEMPLATES if len(t) > 5000}
+
+
 def test_shards_are_even_and_keep_groups(spark, tmp_path):
     rows = [(i, f"text {i}" if i % 3 else f"same {i % 60}") for i in range(1003)] + [(None, None), (None, ""), (7, "text 7")]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")

@@ -1,4 +1,6 @@
-"""Common licence texts and notices by SPDX identifier, as scan templates."""
+"""Common licence texts and notices by SPDX identifier, as scan templates. Long texts are in ``licence_files``."""
+
+from importlib.resources import files
 
 MIT_TEXT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -39,6 +41,12 @@ WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWIS
 THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 
+BSD_3_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+
+BSD_3_TEXT = BSD_2_TEXT.replace("THIS SOFTWARE IS PROVIDED", BSD_3_CLAUSE + "THIS SOFTWARE IS PROVIDED")
+
 APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -55,20 +63,41 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.
 """
 
+GPL_2_NOTICE = GPL_NOTICE.replace("version 3", "version 2")
+
+LGPL_3_NOTICE = GPL_NOTICE.replace("GNU General", "GNU Lesser General").replace("program", "library")
+
+LGPL_2_1_NOTICE = LGPL_3_NOTICE.replace("version 3", "version 2.1")
+
+MPL_NOTICE = """
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+
+FULL_TEXTS = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+
 TEMPLATES = [
     ("MIT", MIT_TEXT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("ISC", ISC_TEXT),
     ("BSD-2-Clause", BSD_2_TEXT),
+    ("BSD-3-Clause", BSD_3_TEXT),
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-3.0", GPL_NOTICE),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", GPL_2_NOTICE),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("LGPL-3.0", LGPL_3_NOTICE),
+    ("LGPL-2.1", LGPL_2_1_NOTICE),
+    ("MPL-2.0", MPL_NOTICE),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    *[(name, files("tripflow.llm").joinpath("licence_files", f"{name}.txt").read_text("utf-8")) for name in FULL_TEXTS],
     ("all-rights-reserved", "All rights reserved."),
 ]

@@ -8,7 +8,9 @@ the runs compared are bounded by the size of the template and not by that of
 the text. A passage must also have t/(2-t) of the template's distinct pairs, so
 runs are only tried in texts that have as many. The coefficient itself compares
 the distinct pairs. The best passage of a template is taken first, then the best
-of those that don't overlap it, and so on.
+of those that don't overlap it, and so on. Where templates of several licences
+match the same passage, only the best counts: passages are the same if they share
+over half of the longer one, so a notice inside a full text is still found.
 
 Templates are collected and sent to every task; texts aren't shuffled.
 
@@ -101,6 +103,20 @@ def best_passages(template: Template, known: np.ndarray, earlier: np.ndarray, ed
         order = order[(ends[order] <= start) | (starts[order] >= end)]
 
 
+def winners(found: list[Match]) -> list[Match]:
+    """Matches without a better one of another licence for the same passage."""
+    if len({match.licence for match in found}) < 2:
+        return found
+    licences, dice, starts, ends = map(np.array, zip(*found))
+
+    def beaten(match: Match) -> bool:
+        shared = np.minimum(ends, match.end) - np.maximum(starts, match.start)
+        same = 2 * shared > np.maximum(ends - starts, match.end - match.start)
+        return np.any(same & (licences != match.licence) & (dice > match.dice))
+
+    return [match for match in found if not beaten(match)]
+
+
 def text_matches(text: bytes, words: list[bytes], hits: set, templates: list[Template], min_dice: float) -> list[Match]:
     """Passages of a text that match; ``hits`` are its word pairs that any template has."""
     likely = [t for t in templates if t.least <= len(hits) and len(hits & t.pairs) >= t.least]
@@ -114,7 +130,7 @@ def text_matches(text: bytes, words: list[bytes], hits: set, templates: list[Tem
         known = np.zeros(len(numbers), bool)
         known[[numbers[pair] for pair in hits & template.pairs]] = True
         found += best_passages(template, known[ids], earlier, edges, min_dice)
-    return found
+    return winners(found)
 
 
 def licence_matches(docs: DataFrame, templates: DataFrame, min_dice: float = MIN_DICE) -> DataFrame:
