@@ -96,3 +96,14 @@ def test_derived_warc_records(spark):
     head, _, rest = text.warc.partition("\r\n\r\n")
     assert "WARC-Refers-To: <urn:1>" in head and f"Content-Length: {len(text.block)}" in head and rest == text.block + "\r\n\r\n"
     assert meta.payload_digest == text.payload_digest and meta.record_id != text.record_id
+
+
+def test_character_references(spark):
+    """A response made up for the test."""
+    page = ("<title>Caf&eacute; &#8217;&#x41;&amp;lt;</title><p>a &middot; b&#10;c &mdash; d&nbsp;e</p>"
+            '<a href="/?a=1&copy=2&amp;b=&eacute;&#38;c">')
+    row = ("<urn:1>", "u", "d", f"HTTP/1.1 200 OK\r\n\r\n{page}")
+    got = warc.derived_records(spark.createDataFrame([row], "record_id string, target_uri string, date string, http string")).collect()
+    blocks = {r.record_type: r.block for r in got}
+    assert blocks["conversion"].endswith("a · b c — d e")
+    assert "title: Café ’A&lt;\r\n" in blocks["metadata"] and "outlink: /?a=1&copy=2&b=é&c\r\n" in blocks["metadata"]

@@ -15,8 +15,14 @@ without a blank line is all headers. Repeated responses give repeated records.
 
 from __future__ import annotations
 
+import html
+import re
+from html.entities import html5
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.runtime import with_columns_once
 
@@ -25,19 +31,33 @@ HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>"
 BREAKS = r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre)\b[^>]*>"
 TAGS = r"<[/!?a-zA-Z][^>]*>"
 BLANKS = r"[\x20\x09\x0B-\x0D ]+"
-# Named character references that pages use in running text; &amp; is read last.
-ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&apos;": "'", "&nbsp;": " ", "&copy;": "©", "&amp;": "&"}
+# A named reference in an attribute counts only if it ends there: "?a=1&copy=2" is an address and has none.
+ATTRIBUTE_REFERENCE = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
+
+
+@F.arrow_udf(T.StringType())
+def unescaped(texts: pa.Array) -> pa.Array:
+    """Texts with their character references read; a line break given by reference is a blank."""
+    def read(text: str) -> str:
+        return "\n".join([html.unescape(line).replace("\n", " ") for line in text.split("\n")])
+
+    return pa.array([read(text) if text and "&" in text else text for text in texts.to_pylist()], pa.string())
+
+
+def attribute_value(raw: str) -> str:
+    return ATTRIBUTE_REFERENCE.sub(lambda m: html.unescape(m[0]) if m[1] is None else html5.get(m[1], m[0]), raw)
 
 
-def unescaped(text: Column) -> Column:
-    for name, character in ENTITIES.items():
-        text = F.replace(text, F.lit(name), F.lit(character))
-    return text
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def addresses(links: pa.Array) -> pa.Array:
+    """Distinct link addresses with references read and, as browsers do, without tabs and line breaks."""
+    found = [dict.fromkeys(re.sub(r"[\t\r\n]", "", attribute_value(link)) for link in page) for page in links.to_pylist()]
+    return pa.array([list(page) for page in found], pa.list_(pa.string()))
 
 
-def visible_text(html: Column) -> Column:
+def visible_text(page: Column) -> Column:
     """The text a reader sees: one line per block element, no scripts, styles, comments or tags."""
-    text = F.regexp_replace(html, r"[\r\n]+", " ")
+    text = F.regexp_replace(page, r"[\r\n]+", " ")
     text = F.regexp_replace(F.regexp_replace(text, HIDDEN, " "), BREAKS, "\n")
     text = F.regexp_replace(unescaped(F.regexp_replace(text, TAGS, "")), BLANKS, " ")
     return F.btrim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
@@ -71,19 +91,23 @@ def derived_records(responses: DataFrame) -> DataFrame:
         body=F.when(cut > 0, F.substr(http, cut + 4)).otherwise(""),
     ).drop("http")
     field = lambda name: F.btrim(F.regexp_extract("http_headers", rf"(?im)^{name}:([^\r\n]*)", 1))
-    links = F.array_distinct(F.regexp_extract_all("body", F.lit(r'(?i)<a\b[^>]*?\bhref="([^"]*)"'), F.lit(1)))
+    pages = pages.withColumns({
+        "text": visible_text(F.col("body")),
+        "title": visible_text(F.regexp_extract("body", r"(?is)<title\b[^>]*>(.*?)</title", 1)),
+        "links": addresses(F.regexp_extract_all("body", F.lit(r'(?i)<a\b[^>]*?\bhref="([^"]*)"'), F.lit(1))),
+    })
     details = F.concat(
         header("http-status", F.regexp_extract("http_headers", r"^HTTP/\S+ (\d+)", 1)),
         header("http-content-type", field("Content-Type")),
-        header("title", visible_text(F.regexp_extract("body", r"(?is)<title\b[^>]*>(.*?)</title", 1))),
+        header("title", F.col("title")),
         header("language", F.regexp_extract("body", r'(?i)<html\b[^>]*?\blang="([^"]*)"', 1)),
-        F.array_join(F.transform(links, lambda link: F.concat(F.lit("outlink: "), unescaped(link), F.lit(CRLF))), ""),
+        F.array_join(F.transform("links", lambda link: F.concat(F.lit("outlink: "), link, F.lit(CRLF))), ""),
     )
     kinds = F.array(
         F.struct(F.lit("metadata").alias("record_type"), F.lit("application/warc-fields").alias("content_type"),
                  derived_id(F.col("record_id"), "metadata").alias("id"), details.alias("block")),
         F.struct(F.lit("conversion").alias("record_type"), F.lit("text/plain; charset=utf-8").alias("content_type"),
-                 derived_id(F.col("record_id"), "conversion").alias("id"), visible_text(F.col("body")).alias("block")),
+                 derived_id(F.col("record_id"), "conversion").alias("id"), F.col("text").alias("block")),
     )
     rows = with_columns_once(pages, payload_digest=digest(F.col("body"))).select("*", F.inline(kinds)).select(
         "record_type", F.col("id").alias("record_id"), F.col("record_id").alias("refers_to"), "target_uri", "date",
