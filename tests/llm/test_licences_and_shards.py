@@ -107,3 +107,16 @@ def test_character_references(spark):
     blocks = {r.record_type: r.block for r in got}
     assert blocks["conversion"].endswith("a · b c — d e")
     assert "title: Café ’A&lt;\r\n" in blocks["metadata"] and "outlink: /?a=1&copy=2&b=é&c\r\n" in blocks["metadata"]
+
+
+def test_attributes_in_every_notation(spark):
+    """A response made up for the test."""
+    page = ("<!DOCTYPE html><html class=x lang = 'pt-BR'><a href='/single'>1</a><A class=b HREF=/bare.html>2</A><a href = \"/spaced\">3</a>"
+            "<a title='a > b' data-href=/no href=/after?a=b>4</a><a name=top>5</a><a\nhref='/line'>6</a><abbr href=/no>7</abbr><a href=/bare.html>8</a>")
+    row = ("<urn:1>", "u", "d", f"HTTP/1.1 200 OK\r\n\r\n{page}")
+    got = warc.derived_records(spark.createDataFrame([row], "record_id string, target_uri string, date string, http string")).collect()
+    lines = next(r.block for r in got if r.record_type == "metadata").split("\r\n")
+    assert "language: pt-BR" in lines
+    assert [line for line in lines if line.startswith("outlink")] == [
+        f"outlink: {link}" for link in ("/single", "/bare.html", "/spaced", "/after?a=b", "/line")
+    ]

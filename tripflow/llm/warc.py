@@ -31,6 +31,9 @@ HIDDEN = r"(?is)<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>"
 BREAKS = r"(?i)</?(?:p|br|div|li|ul|ol|h[1-6]|tr|table|article|section|header|footer|nav|blockquote|pre)\b[^>]*>"
 TAGS = r"<[/!?a-zA-Z][^>]*>"
 BLANKS = r"[\x20\x09\x0B-\x0D ]+"
+# What a tag has after its name, up to the end of the tag; a quoted value may hold ">".
+ATTRIBUTES = r"""(?=[\s/])((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+)>"""
+ATTRIBUTE = re.compile(r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s>"'][^\s>]*+)))?+""", re.ASCII)
 # A named reference in an attribute counts only if it ends there: "?a=1&copy=2" is an address and has none.
 ATTRIBUTE_REFERENCE = re.compile(r"&(?:#[0-9]++;?|#[xX][0-9a-fA-F]++;?|([A-Za-z][A-Za-z0-9]*+(?:;|(?!=))))")
 
@@ -48,13 +51,28 @@ def attribute_value(raw: str) -> str:
     return ATTRIBUTE_REFERENCE.sub(lambda m: html.unescape(m[0]) if m[1] is None else html5.get(m[1], m[0]), raw)
 
 
+def attribute(tag: str, name: str) -> str | None:
+    """The value of an attribute, quoted in either way or not at all; the first one counts."""
+    for found in ATTRIBUTE.finditer(tag):
+        if found[1].lower() == name and found.lastindex > 1:
+            return attribute_value(found[found.lastindex])
+    return None
+
+
 @F.arrow_udf(T.ArrayType(T.StringType()))
-def addresses(links: pa.Array) -> pa.Array:
-    """Distinct link addresses with references read and, as browsers do, without tabs and line breaks."""
-    found = [dict.fromkeys(re.sub(r"[\t\r\n]", "", attribute_value(link)) for link in page) for page in links.to_pylist()]
+def addresses(tags: pa.Array) -> pa.Array:
+    """Distinct link addresses of a page's links, as browsers read them without tabs and line breaks."""
+    pages = [[attribute(tag, "href") for tag in page] for page in tags.to_pylist()]
+    found = [dict.fromkeys(re.sub(r"[\t\r\n]", "", link) for link in page if link is not None) for page in pages]
     return pa.array([list(page) for page in found], pa.list_(pa.string()))
 
 
+@F.arrow_udf(T.StringType())
+def language(tags: pa.Array) -> pa.Array:
+    found = [attribute(tag, "lang") or attribute(tag, "xml:lang") or "" for tag in tags.to_pylist()]
+    return pa.array([" ".join(value.split()) for value in found], pa.string())
+
+
 def visible_text(page: Column) -> Column:
     """The text a reader sees: one line per block element, no scripts, styles, comments or tags."""
     text = F.regexp_replace(page, r"[\r\n]+", " ")
@@ -94,13 +112,14 @@ def derived_records(responses: DataFrame) -> DataFrame:
     pages = pages.withColumns({
         "text": visible_text(F.col("body")),
         "title": visible_text(F.regexp_extract("body", r"(?is)<title\b[^>]*>(.*?)</title", 1)),
-        "links": addresses(F.regexp_extract_all("body", F.lit(r'(?i)<a\b[^>]*?\bhref="([^"]*)"'), F.lit(1))),
+        "links": addresses(F.regexp_extract_all("body", F.lit(f"(?i)<a{ATTRIBUTES}"), F.lit(1))),
+        "language": language(F.regexp_extract("body", f"(?i)<html{ATTRIBUTES}", 1)),
     })
     details = F.concat(
         header("http-status", F.regexp_extract("http_headers", r"^HTTP/\S+ (\d+)", 1)),
         header("http-content-type", field("Content-Type")),
         header("title", F.col("title")),
-        header("language", F.regexp_extract("body", r'(?i)<html\b[^>]*?\blang="([^"]*)"', 1)),
+        header("language", F.col("language")),
         F.array_join(F.transform("links", lambda link: F.concat(F.lit("outlink: "), link, F.lit(CRLF))), ""),
     )
     kinds = F.array(
