@@ -72,7 +72,7 @@ def test_shards_are_even_and_keep_groups(spark, tmp_path):
     for r in got:
         groups.setdefault(r.text_crc32, []).append(r.shard)
     whole = [len(set(s)) == 1 for s in groups.values() if len(s) > 1]
-    assert sum(whole) >= 0.8 * len(whole)
+    assert all(whole)
 
 
 def test_one_group_larger_than_a_shard(spark):
@@ -82,6 +82,25 @@ def test_one_group_larger_than_a_shard(spark):
     assert sharding.balanced_shards(docs.limit(0), F.col("g"), F.col("id"), shards=4).count() == 0
 
 
+def test_small_groups_stay_whole_beside_a_large_one(spark):
+    """One group of a third of all rows, and groups of three for all but a tenth of the others."""
+    g = F.when(F.col("id") < 2000, F.lit(-1)).when(F.col("id") < 5400, F.floor(F.col("id") / 3))
+    got = sharding.balanced_shards(spark.range(6000).withColumn("g", g), F.col("g"), F.col("id")).collect()
+    assert set(Counter(r.shard for r in got).values()) == {375}
+    spread = {}
+    for r in got:
+        spread.setdefault(r.g, set()).add(r.shard)
+    assert len(spread.pop(-1)) == 6 and len(spread.pop(None)) > 1
+    assert {len(shards) for shards in spread.values()} == {1}
+
+
+def test_groups_that_fit_are_placed_whole():
+    plan = sharding.placing({(7, 0): 1, (3, 0): 2, (2, 0): 2, (2, 1): 1}, [6, 6, 7])
+    assert plan == [
+        (7, 0, 1, [(7, 2)]), (3, 0, 2, [(3, 0)]), (2, 1, 1, [(2, 1)]), (2, 0, 2, [(2, 1)]),
+    ]
+
+
 def test_derived_warc_records(spark):
     """A response made up for the test."""
     page = ('<html lang="en"><head><title>A &amp; B</title><style>p{}</style></head><body><!-- <p>no --><p>One <b>two</b></p>'

@@ -1,10 +1,12 @@
 """Shards of even row counts that keep linked documents together, by balanced label propagation.
 
-Documents start in shards dealt by their id. In every round a document that is
-linked to others asks to move to the shard where most members of its group
-are; a group is a hub, so links cost one row per member however large it is.
-Each shard accepts as large a share of the requests as its quota has room for,
-chosen by a hash of the group so that groups move whole. Unlinked documents
+Documents start in shards dealt by their id. A group of linked documents asks
+to move to the shard where most of its members are; a group is a hub, so links
+cost one row per member however large it is. Larger groups are placed first. A
+group that its shard has no room for goes to the fullest shard that has, so only
+groups that fit nowhere are split: those larger than a shard, and at most one
+more for every shard that is filled up. Groups of equal size and wish are
+interchangeable, so the placing needs only their number. Unlinked documents
 then fill what is left of the quotas, which makes row counts differ by one at
 most. Row numbers inside a shard come from counts of hash buckets, so no shard
 is gathered in one task.
@@ -22,36 +24,73 @@ from pyspark.sql import functions as F
 from tripflow.llm import tables
 
 SHARDS = 16
-ROUNDS = 4
 # Rows per bucket within which row numbers are sorted out by one task.
 BUCKET_ROWS = 50_000
 
 
-def _share(key: Column, salt: int) -> Column:
-    """A fraction in [0, 1) that depends on the key and the round only."""
-    return F.pmod(F.xxhash64(key, F.lit(salt)), F.lit(1_000_003)) / F.lit(1_000_003.0)
-
+def placing(classes: dict[tuple[int, int], int], quotas: list[int]) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
+    """Where groups go, given the number of groups by (size, wanted shard) and the rows each shard takes.
+
+    Gives (size, wanted, until, pieces): groups of that class numbered below ``until``, and not below that of an
+    earlier entry, have their rows up to each piece's first number in the shard that is its second.
+    """
+    room, plan = list(quotas), []
+    for size in sorted({size for size, _ in classes}, reverse=True):
+        left = {}
+        for wanted in sorted(w for s, w in classes if s == size):
+            n = min(classes[size, wanted], room[wanted] // size)
+            room[wanted] -= n * size
+            left[wanted] = n
+            if n:
+                plan.append((size, wanted, n, [(size, wanted)]))
+        for wanted, done in left.items():
+            while done < classes[size, wanted]:
+                fitting = [s for s, free in enumerate(room) if free >= size]
+                if fitting:
+                    shard = min(fitting, key=lambda s: room[s])
+                    n = min(classes[size, wanted] - done, room[shard] // size)
+                    pieces = [(size, shard)]
+                    room[shard] -= n * size
+                else:
+                    n, pieces, dealt = 1, [], 0
+                    while dealt < size:
+                        shard = max(range(len(room)), key=lambda s: room[s])
+                        piece = min(room[shard], size - dealt)
+                        room[shard] -= piece
+                        dealt += piece
+                        pieces.append((dealt, shard))
+                done += n
+                plan.append((size, wanted, done, pieces))
+    return plan
+
+
+def gathered(rows: DataFrame, quotas: list[int]) -> DataFrame:
+    """Rows with ``_group``, ``_key`` and ``_shard``: groups gather in one shard each, within quotas, as far as they fit."""
+    members = rows.where(F.col("_group").isNotNull())
+    votes = members.groupBy("_group", "_shard").agg(F.count(F.lit(1)).alias("n"))
+    groups = votes.groupBy("_group").agg(
+        F.sum("n").alias("_size"), F.max_by("_shard", F.struct("n", -F.col("_shard"))).alias("_wanted")
+    )
+    groups = tables.saved(groups.withColumn("_key", F.col("_group")), "groups")
+    # One row per size and shard: distinct sizes grow with the root of the row count.
+    classes = {(r[0], r[1]): r[2] for r in groups.groupBy("_size", "_wanted").count().collect()}
+    if not classes:
+        return rows
+    plan = rows.sparkSession.createDataFrame(
+        placing(classes, quotas), "_size long, _wanted int, until long, pieces array<struct<until: long, shard: int>>"
+    )
+    plan = plan.groupBy("_size", "_wanted").agg(F.sort_array(F.collect_list(F.struct("until", "pieces"))).alias("_plan"))
+    groups = numbered(groups.withColumn("_class", F.struct("_size", "_wanted")), "_class", [F.col("_key")], sum(classes.values()))
+    entry = F.get(F.filter("_plan", lambda e: e["until"] > F.col("_slot")), F.lit(0))
+    groups = groups.join(F.broadcast(plan), ["_size", "_wanted"]).select("_group", entry["pieces"].alias("_pieces"))
+    rows = tables.saved(rows.join(groups, "_group", "left"), "shard-labels")
 
-def propagate(rows: DataFrame, shards: int, rounds: int) -> DataFrame:
-    """Rows with ``_group`` and ``_shard``: groups gather in the shard of most of their members, within quotas."""
-    total = rows.count()
-    for salt in range(rounds):
-        members = rows.where(F.col("_group").isNotNull())
-        votes = members.groupBy("_group", "_shard").agg(F.count(F.lit(1)).alias("n"))
-        wanted = votes.groupBy("_group").agg(
-            F.max_by("_shard", F.struct("n", -F.col("_shard"))).alias("_wanted"), F.sum("n").alias("_size")
-        )
-        wanted = tables.saved(wanted, "wanted-shards")
-        # One row per shard: linked rows that would be there, had all requests been granted.
-        load = {r[0]: r[1] for r in wanted.groupBy("_wanted").agg(F.sum("_size")).collect()}
-        quota = total / shards
-        room = F.array(*[F.lit(min(1.0, quota / max(1, load.get(s, 0)))) for s in range(shards)])
-        moves = _share(F.col("_group"), salt) < F.get(room, F.col("_wanted"))
-        rows = rows.join(wanted, "_group", "left").withColumn(
-            "_shard", F.when(F.col("_wanted").isNotNull() & moves, F.col("_wanted")).otherwise(F.col("_shard"))
-        ).drop("_wanted", "_size")
-        rows = tables.saved(rows, "shard-labels")
-    return rows
+    split = F.coalesce(F.size("_pieces") > 1, F.lit(False))
+    whole = rows.where(~split).withColumn("_shard", F.coalesce(F.get("_pieces", F.lit(0))["shard"], "_shard"))
+    # Few groups are split, so their rows are dealt into more buckets than those of all shards.
+    parts = numbered(rows.where(split), "_group", [F.col("_key")], sum(quotas) * len(quotas))
+    piece = F.get(F.filter("_pieces", lambda p: p["until"] > F.col("_slot")), F.lit(0))
+    return whole.unionByName(parts.withColumn("_shard", piece["shard"]).drop("_slot")).drop("_pieces")
 
 
 def numbered(rows: DataFrame, part: str, order: list[Column], total: int) -> DataFrame:
@@ -72,7 +111,7 @@ def numbered(rows: DataFrame, part: str, order: list[Column], total: int) -> Dat
     ).drop("_rank", "_before", "_bucket", "_deal")
 
 
-def balanced_shards(docs: DataFrame, group: Column, key: Column, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+def balanced_shards(docs: DataFrame, group: Column, key: Column, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot``. ``group`` links rows (NULL: none); ``key`` orders rows of a group."""
     rows = docs.withColumns({"_group": group, "_key": key})
     sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1").select("_group")
@@ -80,12 +119,12 @@ def balanced_shards(docs: DataFrame, group: Column, key: Column, shards: int = S
     rows = rows.withColumn("_group", F.when(F.col("_linked"), F.col("_group"))).drop("_linked")
     rows = tables.saved(rows.withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int")), "shard-rows")
     total = rows.count()
-    rows = propagate(rows, shards, rounds)
+    quotas = [total // shards + (s < total % shards) for s in range(shards)]
+    rows = gathered(rows, quotas)
     rows = tables.saved(numbered(rows, "_shard", [F.col("_group"), F.col("_key")], total), "shard-slots")
 
     # One row per shard: its count, and so how many rows it has too many or too few.
     have = {r[0]: r[1] for r in rows.groupBy("_shard").count().collect()}
-    quotas = [total // shards + (s < total % shards) for s in range(shards)]
     quota = F.get(F.array(*[F.lit(q) for q in quotas]), F.col("_shard"))
     surplus_before, free, n_surplus = [], [], 0
     for s, q in enumerate(quotas):
