@@ -41,6 +41,14 @@ def test_matches_plain_search(spark, tmp_path):
     assert sorted(map(tuple, got), key=str) == sorted(expected(rows), key=str)
 
 
+def test_cuts_keep_replacement_characters(spark):
+    """Texts made up for the test: the repeated bytes start and end inside characters, and a text has its own U+FFFD."""
+    passage = "".join(chr(0x4E00 + i) for i in range(30))
+    rows = [(1, "\u00e8" + passage + "\u00e8"), (2, "a\ufffdb \u00e9\u4dff" + passage + "\u00e9\ufffd c")]
+    got = repeats.cut_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {1: rows[0][1], 2: "a\ufffdb \u00e9\u4dff\ufffd c"}
+
+
 def test_levels_stay_few():
     index, rng = repeats.LevelledIndex(), np.random.default_rng(1)
     added = [np.unique(rng.integers(0, 5000, 100).astype(np.uint64)) for _ in range(40)]

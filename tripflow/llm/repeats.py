@@ -177,8 +177,18 @@ def has_earlier(keys: np.ndarray, firsts: np.ndarray, sizes: np.ndarray) -> list
     return [index.first_documents(k) < f for k, f in arrays]
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """Add ``kept`` (binary, the bytes that stay), ``n_removed`` and ``n_spans``."""
+def whole_characters(gone: np.ndarray, text: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Marks of UTF-8 bytes, widened to all bytes of each character that has a marked one."""
+    starts = (text & 0xC0) != 0x80
+    starts[offsets[offsets < len(text)]] = True
+    character = np.cumsum(starts) - 1
+    marked = np.zeros(len(text), bool)
+    marked[character[gone]] = True
+    return marked[character]
+
+
+def without_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
+    """Add ``kept`` (binary, the bytes that stay), ``n_removed`` and ``n_spans``; ``characters`` are only cut as a whole."""
     added = ["kept", "n_removed", "n_spans"]
     docs = docs.drop(*added)
     ids = F.coalesce("doc_id", F.lit(LAST_ID))
@@ -207,6 +217,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             at = at[is_earlier[here] | (firsts[here] < ids[start + row])]
             edges = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + MATCH, minlength=len(text) + 1)
             gone = np.cumsum(edges)[:-1] > 0
+            if characters:
+                gone = whole_characters(gone, np.asarray(text), np.asarray(offsets))
             for a, b in zip(offsets, offsets[1:]):
                 own = gone[a:b]
                 kept.append(text[a:b][~own].tobytes())
@@ -227,9 +239,8 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in two goes. Documents of which nothing but white
     space is left go too; documents that repeat nothing stay as they are.
     """
-    found = without_repeats(docs)
-    left = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    found = found.withColumn("text", F.when(F.col("n_removed") > 0, left).otherwise(F.col("text")))
+    found = without_repeats(docs, characters=True)
+    found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     found = found.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
