@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import data_dir, duck_rows
+from tripflow.operators.sketches import heavy_hitters
 from tripflow.plans import file_join, hotspots, places, qa, sketches, trip_counts
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 
@@ -39,6 +41,14 @@ def test_heavy_hitters_bounds(spark, tables_dir):
         assert abs(est - counts[cell]) <= 0.001 * total
 
 
+def test_heavy_hitters_stay_in_spark(spark):
+    keys = F.when(F.col("id") < 300, F.lit("a")).when(F.col("id") < 900, F.concat(F.lit("b"), F.col("id")))
+    found = heavy_hitters(spark.range(1000).select(keys.alias("k")), "k", 0.1, 1000)
+    assert [tuple(r) for r in found.collect()] == [("a", 300)]
+    assert "InPandas" not in found._jdf.queryExecution().toString()
+    assert heavy_hitters(spark.range(0).select(keys.alias("k")), "k", 0.1, 1000).count() == 0
+
+
 def test_hotspot_regions_match_union_find(spark, tables_dir):
     counts = _cell_counts(spark, tables_dir)
     total = sum(counts.values())

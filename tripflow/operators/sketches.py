@@ -1,52 +1,18 @@
-"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries counters."""
+"""Bounded-memory summaries of heavy hitters, and connected components."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "key string, est long"
-
-
-def _misra_gries(key: str, counters: int):
-    """Per partition: at most ``counters`` keys with under-estimated counts, plus a NULL-key total row.
-
-    Batches are counted with pandas and merged into the running summary; when
-    it grows past ``counters`` keys, the (counters+1)-th largest count is
-    subtracted from all and non-positive keys are dropped.  Each estimate is at
-    most the true count and at least the true count minus rows/(counters+1).
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            summary = summary.add(batch[key].value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-        out = pd.DataFrame({"key": summary.index.astype(object), "est": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"key": [None], "est": [rows]})], ignore_index=True)
-
-    return summarize
-
 
-def heavy_hitters(df: DataFrame, key: str, share: float, counters: int) -> DataFrame:
-    """Keys whose estimated count reaches ``share`` of all rows, from one pass with bounded memory.
-
-    Partition summaries are merged by a partial-aggregated sum (the sum of
-    Misra-Gries summaries is itself one, with error at most total/(counters+1)).
-    """
-    summaries = df.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).select(F.col("__k").alias(key))
-    merged = summaries.mapInPandas(_misra_gries(key, counters), SUMMARY_SCHEMA).groupBy("key").agg(
-        F.sum("est").alias("est")
+def heavy_hitters(df: DataFrame, key: str, share: float, tracked: int) -> DataFrame:
+    """Keys whose estimated count reaches ``share`` of all non-NULL ones, from one pass that tracks a bounded number of keys."""
+    top = F.call_function("approx_top_k", F.col(key), F.lit(int(1 / share) + 1), F.lit(tracked))
+    found = df.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count(key).alias("total"))
+    return found.select("total", F.inline("top")).where(F.col("count") >= share * F.col("total")).select(
+        F.col("item").alias(key), F.col("count").alias("est")
     )
-    return merged
 
 
 def connected_min_labels(nodes: DataFrame, edges: DataFrame, node: str = "node", checkpoint=None) -> DataFrame:

@@ -17,9 +17,8 @@ from tripflow.sources import tables
 
 # Relative standard deviation asked of HyperLogLog++ for per-date distinct cells.
 DISTINCT_RSD = 0.01
-HEAVY_SHARE = 0.01
-# Misra-Gries counters per partition: error at most 1/2001 of all trips.
-HEAVY_COUNTERS = 2000
+# Keys tracked at once: estimates are off by less than 0.05% of all trips.
+HEAVY_TRACKED = 10_000
 # Keys kept when their estimate reaches this share; with the error bound above,
 # every key at 1% is kept and no key below 0.9% can be.
 HEAVY_KEEP_SHARE = 0.0095
@@ -38,11 +37,8 @@ def approx_distinct_cells_per_day_query(spark: SparkSession, tables_dir: str) ->
 
 def heavy_hitter_cells_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells with at least 1% of trips, with estimated counts, from one pass over the trips."""
-    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=["cell"]).where(F.col("cell").isNotNull())
-    merged = cut_lineage(heavy_hitters(trips, "cell", HEAVY_SHARE, HEAVY_COUNTERS))
-    total = merged.where(F.col("key").isNull()).select(F.coalesce(F.sum("est"), F.lit(0))).scalar()
-    keep = merged.where(F.col("key").isNotNull() & (F.col("est") >= F.lit(HEAVY_KEEP_SHARE) * total))
-    return keep.select(F.col("key").alias("cell"), F.col("est").alias("est_n"))
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=["cell"])
+    return heavy_hitters(trips, "cell", HEAVY_KEEP_SHARE, HEAVY_TRACKED).withColumnRenamed("est", "est_n")
 
 
 def hotspot_regions_query(spark: SparkSession, tables_dir: str) -> DataFrame:
