@@ -54,16 +54,31 @@ def test_classes_match_plain_comparison(spark, tmp_path):
 
 
 def test_one_of_each(spark):
-    rows = [(i, t, "x") for i, t in made_up_rows()[:120] + [(5, made_up_rows()[5][1]), (500, None), (500, None)]]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, _class string")
+    # Own columns may have the names that the operator uses itself.
+    names = ["_key", "_rows", "_first", "_own", "_class", "_perhaps"]
+    texts = made_up_rows()[:120] + [(5, made_up_rows()[5][1]), (500, None), (500, None)]
+    rows = [(i, t, *[f"{name} {i}" for name in names]) for i, t in texts]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", "text string", *[f"{n} string" for n in names]]))
     got = near_duplicates.one_of_each(docs)
     assert got.columns == docs.columns
-    want = {(i, c) for i, c, _ in expected([r[:2] for r in rows]) if i == c}
-    ids = sorted(r.doc_id for r in got.select("doc_id").collect())
-    assert ids == sorted([i for i, _ in want] + [500])
+    want = {i for i, c, _ in expected(texts) if i == c}
+    kept = [tuple(r) for r in got.collect()]
+    assert sorted(r[0] for r in kept) == sorted([*want, 500])
+    assert set(kept) <= set(rows)
     assert near_duplicates.one_of_each(docs.limit(0)).count() == 0
 
 
+def test_unlike_texts_of_one_template_are_rarely_copied(spark):
+    """Texts that share a third of their words with all others meet few of them, not all."""
+    rng = random.Random(8)
+    frame = [f"frame{i}" for i in range(60)]
+    texts = [(i, " ".join(frame + [f"w{rng.randrange(10**6)}" for _ in range(90)])) for i in range(1500)]
+    bands = spark.createDataFrame(texts, "_key long, text string").select("_key", near_duplicates.bands_of("text").alias("_bands"))
+    sizes = [r["count"] for r in near_duplicates.hubs_of_texts(bands).groupBy("hub").count().collect()]
+    copies = sum(n * -(-n // near_duplicates.PART) for n in sizes)
+    assert copies < 2 * len(texts)
+
+
 def test_components(spark):
     edges = [(1, 3), (2, 4), (3, 4), (9, 8), (7, 7)] + [(i, i + 1) for i in range(20, 40)]
     got = graph.components(spark.createDataFrame(edges, "a long, b long"))

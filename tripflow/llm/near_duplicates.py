@@ -3,13 +3,14 @@
 Equal texts are folded into one first. Every text gets 100 MinHash values of
 its shingles. Texts that agree in all four values of one of 25 bands may be
 similar; a pair at similarity 0.8 has no such band once in half a million
-times. Each band group links its members to one hub, never to each other, and
-the connected candidates are compared in bounded blocks: MinHash values are
+times. The texts that share a band with the same hub, the least of a band's
+texts, are compared with each other in bounded blocks: MinHash values are
 compared 20 at a time, a pair is dropped as soon as the posterior probability
 that its similarity reaches the threshold falls below TOLERANCE, and the
 shingles of the remaining pairs are compared exactly. Blocks return counts and
 a spanning forest of links, so a group of many near copies never becomes a
-table of pairs.
+table of pairs. Only texts that share a band are shuffled; a table of bits tells
+them from the others while the documents are read.
 
 Words are runs of anything but ASCII white space, with A-Z lower-cased. A text
 of fewer than five words is one shingle. Texts without words, NULL included,
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.llm import graph, tables
+from tripflow.llm import graph, keysets, tables
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -154,10 +155,15 @@ def links(sets: list[np.ndarray], values: np.ndarray, first: int, others: np.nda
 
 
 def compare(rows: pa.Table, threshold: float) -> pa.Table:
-    """Per text: the documents similar to it, and the least text that it is connected with inside these rows."""
+    """Per text: the documents similar to it, and the least text that it is connected with inside these rows.
+
+    Only texts of the same hub are compared, and two texts that have several hubs
+    in common count under the least of them.
+    """
     least = least_matches(threshold)
-    rows = rows.sort_by([("component", "ascending"), ("part", "ascending"), ("key", "ascending")])
-    component, part, keys, copies = (rows.column(c).to_numpy() for c in ("component", "part", "key", "copies"))
+    rows = rows.sort_by([("hub", "ascending"), ("part", "ascending"), ("key", "ascending")])
+    hub, part, keys, copies = (rows.column(c).to_numpy() for c in ("hub", "part", "key", "copies"))
+    hubs = [np.array(h) for h in rows.column("hubs").to_pylist()]
     sets: list[np.ndarray] = []
     values = []
     for texts in text_chunks(rows.column("text").to_pylist()):
@@ -167,12 +173,16 @@ def compare(rows: pa.Table, threshold: float) -> pa.Table:
     values = np.concatenate(values)
     similar, roots = np.zeros(len(keys), np.int64), np.arange(len(keys))
     across = len(np.unique(part)) == 2  # each part is compared with itself elsewhere
-    cuts = [*np.flatnonzero(np.append(True, component[1:] != component[:-1])).tolist(), len(keys)]
+    cuts = [*np.flatnonzero(np.append(True, hub[1:] != hub[:-1])).tolist(), len(keys)]
     for start, stop in zip(cuts, cuts[1:]):
+        # Lesser hubs of each text: a pair that shares one of them counts there.
+        lesser = [frozenset(h[h < hub[start]].tolist()) for h in hubs[start:stop]]
         for i in range(start, stop):
             others = np.arange(i + 1, stop)
             if across:
                 others = others[part[others] != part[i]]
+            if elsewhere := lesser[i - start]:
+                others = others[[elsewhere.isdisjoint(lesser[j - start]) for j in others.tolist()]]
             found = links(sets, values, i, others, threshold, least)
             if len(found):
                 similar[i] += copies[found].sum()
@@ -183,6 +193,22 @@ def compare(rows: pa.Table, threshold: float) -> pa.Table:
     return pa.table({"key": keys, "root": keys[roots], "similar": similar})
 
 
+def hubs_of_texts(texts: DataFrame) -> DataFrame:
+    """(_key, hubs) of every text that shares a band: the hubs under which it meets all texts that share one.
+
+    A hub is dropped where all its texts also meet under a lesser hub, as near
+    copies mostly do.
+    """
+    bands = texts.select("_key", F.explode("_bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("_key").alias("hub"), F.max("_key").alias("last")).where("hub < last").drop("last")
+    found = bands.join(shared, "band").groupBy("_key").agg(F.collect_set("hub").alias("hubs"))
+    found = tables.saved(found, "hubs")
+    lesser = found.select(F.col("_key").alias("hub"), F.array_min("hubs").alias("lesser")).where("lesser < hub")
+    members = found.select("_key", "hubs", F.explode("hubs").alias("hub"))
+    inside = members.join(lesser, "hub").groupBy("hub").agg(F.bool_and(F.array_contains("hubs", F.col("lesser"))).alias("inside"))
+    return members.join(inside.where("inside"), "hub", "left_anti").select("_key", "hub")
+
+
 def similar_texts(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataFrame, DataFrame]:
     """Two tables by text hash ``_key``: all distinct texts, and those with similar ones.
 
@@ -200,25 +226,25 @@ def similar_texts(docs: DataFrame, threshold: float = SIMILARITY) -> tuple[DataF
     )
     texts = tables.saved(texts, "distinct-texts")
 
-    bands = texts.select("_key", F.explode("_bands").alias("band"))
-    hubs = bands.groupBy("band").agg(F.min("_key").alias("hub"), F.max("_key").alias("last")).where("hub < last").drop("last")
-    candidates = graph.components(bands.join(hubs, "band").select(F.col("_key").alias("a"), F.col("hub").alias("b")))
-
-    # Large groups are cut into parts, and every two parts meet in a lane of their own; small groups share lanes.
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
-    lanes = max(1, candidates.count() // PART)
-    placed = candidates.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    placed = placed.select(F.col("node").alias("_key"), "component", "part", "parts")
+    # The texts of a large hub are cut into parts, and every two parts meet in a lane of their own; small hubs share lanes.
+    members = tables.saved(hubs_of_texts(texts), "members")
+    sizes = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / PART).alias("parts"))
+    lanes = max(1, members.count() // PART)
+    placed = members.join(sizes, "hub").groupBy("_key").agg(F.collect_list(F.struct("hub", "parts")).alias("hubs"))
     wanted = tables.saved(placed.join(texts.select("_key", "_id", "_copies"), "_key"), "candidates")
     found = docs.select("text", F.coalesce("doc_id", F.lit(LAST_ID)).alias("_id"), F.xxhash64("text").alias("_key"))
-    found = found.join(wanted, ["_key", "_id"]).select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
-    lane = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(lanes)).cast("string")).otherwise(
-        F.concat_ws("-", "component", F.least("part", "other"), F.greatest("part", "other"))
+    found = keysets.perhaps_among(found, wanted).join(wanted, ["_key", "_id"])
+    found = found.select("_key", "_copies", "text", F.col("hubs.hub").alias("hubs"), F.inline("hubs"))
+    found = found.withColumn("part", F.pmod(F.xxhash64("_key"), F.col("parts")))
+    found = found.select("*", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    lane = F.when(F.col("parts") == 1, F.pmod(F.xxhash64("hub"), F.lit(lanes)).cast("string")).otherwise(
+        F.concat_ws("-", "hub", F.least("part", "other"), F.greatest("part", "other"))
     )
-    found = found.select(lane.alias("lane"), "component", "part", F.col("_key").alias("key"), F.col("_copies").alias("copies"), "text")
+    found = found.select(lane.alias("lane"), "hub", "hubs", "part", F.col("_key").alias("key"), F.col("_copies").alias("copies"), "text")
 
     def compare_once(rows: pa.Table) -> pa.Table:
-        _, first = np.unique(rows.column("key").to_numpy(), return_index=True)  # rows may repeat
+        places = np.column_stack([rows.column(c).to_numpy() for c in ("hub", "key")])
+        _, first = np.unique(places, axis=0, return_index=True)  # rows may repeat
         return compare(rows.take(pa.array(first)), threshold)
 
     compared = tables.saved(found.groupBy("lane").applyInArrow(compare_once, "key long, root long, similar long"), "similar")
@@ -251,8 +277,10 @@ def one_of_each(docs: DataFrame) -> DataFrame:
         "_key", (F.coalesce("_class", "_id") == F.col("_id")).alias("_stays"), F.col("_id").alias("_first"), "_rows"
     )
     known = tables.saved(known, "duplicate-texts")
-    rows = docs.withColumn("_key", F.xxhash64("text")).join(known, "_key", "left")
-    first = F.col("_stays") & (F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("_first"))
-    rows = rows.where(F.col("_stays").isNull() | first)
+    rows = docs.select(F.struct("*").alias("_own"), F.xxhash64("text").alias("_key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("_id"))
+    alone = keysets.surely_not_among(rows, known)
+    others = keysets.perhaps_among(rows, known).join(known, "_key", "left")
+    others = others.where(F.col("_stays").isNull() | (F.col("_stays") & (F.col("_id") == F.col("_first"))))
     repeated = F.coalesce(F.col("_rows") > 1, F.lit(False))
-    return rows.where(~repeated).unionByName(rows.where(repeated).dropDuplicates(["_key"])).select(*docs.columns)
+    once = others.where(repeated).dropDuplicates(["_key"])
+    return alone.select("_own").union(others.where(~repeated).select("_own")).union(once.select("_own")).select("_own.*")
