@@ -110,5 +110,5 @@ def benchmark_contamination_query(spark: SparkSession, tables_dir: str) -> DataF
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, with their own columns."""
     hits = tables.saved(benchmark_hits(docs, items).select("_text_key"), "benchmark-hits")
-    clean = docs.withColumn("_text_key", F.md5("text")).join(hits, "_text_key", "left_anti")
-    return clean.select(*docs.columns)
+    clean = tables.set_aside(docs, "text").withColumn("_text_key", F.md5("text")).join(hits, "_text_key", "left_anti")
+    return tables.put_back(clean, docs)

@@ -118,7 +118,8 @@ def corpus_figures(answers: DataFrame) -> np.ndarray:
 def with_scores(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
     """Replace ``text`` by the scores of a model learned from the rows that aren't ``held_out``."""
     scores = T.StructType.fromDDL(SCORES)
-    docs = docs.drop(*scores.names)
+    kept = docs.drop("text", *scores.names)
+    docs = tables.set_aside(docs.drop(*scores.names), "doc_id", "text", "held_out")
     packed = blocks.in_blocks(docs, as_tokens)
     answers = blocks.answered(packed, lambda data: Block(data).counts(), totals, "counts")
     n_tokens, n_words, once, twice = (int(n) for n in corpus_figures(answers))
@@ -146,7 +147,8 @@ def with_scores(docs: DataFrame, prior: float = PRIOR) -> DataFrame:
         return rows
 
     schema = T.StructType([*docs.drop("text").schema.fields, *scores.fields])
-    return blocks.with_answers(packed, answers, walk, schema)
+    found = blocks.with_answers(packed, answers, walk, schema)
+    return found.toDF(*kept.columns, *scores.names)
 
 
 def document_likelihood_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -132,4 +132,5 @@ def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reject_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
     limits = tables.saved(rate_limits(with_measures(docs.select("text", "lang", "source")).drop("text")), "rate-limits")
-    return judge(with_measures(docs), limits).where("kept").select(*docs.columns)
+    judged = judge(with_measures(tables.set_aside(docs, "text", "lang", "source")), limits)
+    return tables.put_back(judged.where("kept"), docs)

@@ -239,12 +239,12 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in two goes. Documents of which nothing but white
     space is left go too; documents that repeat nothing stay as they are.
     """
-    found = without_repeats(docs, characters=True)
+    found = without_repeats(tables.set_aside(docs, "doc_id", "text", "n_chars"), characters=True)
     found = found.withColumn("text", F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text")))
     found = found.where((F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     if "n_chars" in docs.columns:
         found = found.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*docs.columns)
+    return tables.put_back(found, docs)
 
 
 def repeated_passages_query(spark: SparkSession, tables_dir: str) -> DataFrame:
