@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripflow.functions.geo import pad_coordinate
 from tripflow.functions.text import DECIMAL_PATTERN, java_trim
@@ -12,9 +13,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _is_json(body: Column) -> Column:
-    """Whether the whole text is one JSON value; as the only element of an array, nothing can follow it unseen."""
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
-    return F.coalesce(F.size(wrapped) == 1, F.lit(False))
+    """Whether the whole text is one JSON value.
+
+    Readers ignore what follows a value. So the text must be the only element of
+    an array and also the only member of an object: text after the value that
+    closes one of them early breaks the other.
+    """
+    element = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", _STRICT)
+    member = F.from_json(F.concat(F.lit('{"v":'), body, F.lit("}")), "map<string,string>", _STRICT)
+    return F.coalesce((F.size(element) == 1) & (F.size(member) == 1), F.lit(False))
 
 
 def _coordinate(name: str) -> Column:
@@ -58,6 +65,10 @@ def with_reply_parts(responses: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).drop("__not_json", "__n_results")
 
 
+def _reply_cell(lat: Column, lon: Column) -> Column:
+    return F.concat(pad_coordinate(lat), F.lit(","), pad_coordinate(lon))
+
+
 def place_cells(responses: DataFrame) -> DataFrame:
     """One row per place with a usable reply: its latest usable reply and grid cell.
 
@@ -72,8 +83,39 @@ def place_cells(responses: DataFrame) -> DataFrame:
         F.col("__r.response_id").alias("response_id"),
         F.col("__r.lat").alias("lat"),
         F.col("__r.lon").alias("lon"),
-        F.concat(pad_coordinate(F.col("__r.lat")), F.lit(","), pad_coordinate(F.col("__r.lon"))).alias("cell"),
+        _reply_cell(F.col("__r.lat"), F.col("__r.lon")).alias("cell"),
+    )
+
+
+def replies_in_force(responses: DataFrame) -> DataFrame:
+    """(place, response_id, cell, valid_from, valid_to): when each usable reply held.
+
+    A reply holds from when it was fetched until the place's next usable one; the
+    last has no end. Of replies fetched at the same moment the greatest id holds.
+    """
+    usable = with_reply_parts(responses).where(F.col("reason").isNull())
+    following = F.lead("fetched_at").over(Window.partitionBy("place_key").orderBy("fetched_at", "response_id"))
+    replies = usable.select(
+        F.col("place_key").alias("place"), "response_id", _reply_cell(F.col("lat"), F.col("lon")).alias("cell"),
+        F.col("fetched_at").alias("valid_from"), following.alias("valid_to"),
     )
+    return replies.where("valid_to is null or valid_from < valid_to")
+
+
+def with_reply_in_force(rows: DataFrame, replies: DataFrame, at: str) -> DataFrame:
+    """Pair rows with the places whose cell, at the time ``at``, was the row's cell.
+
+    Replies with an end are looked up by cell and day, so that a place looked up
+    very often doesn't make a row meet its whole history; those without one, at
+    most one for each place, by cell alone.
+    """
+    no_day = F.lit(None).cast("date")
+    days = F.when(F.col("valid_to").isNull(), F.array(no_day)).otherwise(F.sequence(F.to_date("valid_from"), F.to_date("valid_to")))
+    replies = replies.select("*", F.explode(days).alias("__day")).withColumnRenamed("cell", "__cell")
+    rows = rows.select("*", F.explode(F.array(F.to_date(at), no_day)).alias("__at_day"))
+    in_force = (F.col(at) >= F.col("valid_from")) & F.coalesce(F.col(at) < F.col("valid_to"), F.lit(True))
+    same = (F.col("cell") == F.col("__cell")) & F.col("__at_day").eqNullSafe(F.col("__day"))
+    return rows.join(replies, same & in_force).drop("__cell", "__day", "__at_day", "valid_from", "valid_to")
 
 
 def geocode_rejects(responses: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import INTEGER_PATTERN, java_trim
 from tripflow.runtime import with_columns_once
 
-# Stands for a comma between fields; Unicode reserves it for such internal use, so no text holds it.
-FIELD_END = "\ufdd0"
+# Stand for a comma between fields, and for a text's own mark.
+MARK = "\ufdd0"
+FIELD_END, OWN_MARK = MARK + "1", MARK + "0"
 
 QA_COLUMNS = [
     ("row_id", "bigint"),
@@ -33,9 +34,10 @@ OUTPUT_ORDER = [
 
 def quoted_fields(line: Column) -> Column:
     """Fields between the commas outside double quotes, which open and close from the left."""
-    pieces = F.split(line, '"', -1)
+    pieces = F.split(F.replace(line, F.lit(MARK), F.lit(OWN_MARK)), '"', -1)
     marked = F.transform(pieces, lambda piece, i: F.when(i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))).otherwise(piece))
-    return F.split(F.array_join(marked, '"'), FIELD_END, -1)
+    fields = F.split(F.array_join(marked, '"'), FIELD_END, -1)
+    return F.transform(fields, lambda field: F.replace(field, F.lit(OWN_MARK), F.lit(MARK)))
 
 
 def unquote(field: Column) -> Column:

@@ -19,6 +19,7 @@ from tripflow.runtime import with_columns_once
 N_TRIP_FIELDS = 19
 # Positions of the fields the trip jobs read (0-based).
 PICKUP_AT = 1
+DROPOFF_AT = 2
 DISTANCE_AT = 4
 DROPOFF_LON_AT = 9
 DROPOFF_LAT_AT = 10

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tripflow.operators.aggregate import count_by
 from tripflow.operators.bloom import bloom_probe, build_bloom
 from tripflow.operators.joins import join_keyed, key_faults, keyed
+from tripflow.operators.typos import one_edit_apart
+from tripflow.runtime import written
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
 from tripflow.sources.text import scan_keyed
@@ -107,6 +109,15 @@ def unmatched_keys_report_query(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+def typo_tolerant_join_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment keys that match no user, with every user key that one typing error away would match."""
+    users = _users(spark, tables_dir).select("key").distinct()
+    unmatched = count_by(_comments(spark, tables_dir), "key", name="n_comments").join(users, "key", "left_anti")
+    unmatched = written(unmatched, "unmatched-keys")
+    pairs = one_edit_apart(unmatched.select("key"), users).withColumnsRenamed({"left_key": "key", "right_key": "user_key"})
+    return pairs.join(unmatched, "key").select(F.col("key").alias("comment_key"), "user_key", "n_comments")
+
+
 def _qa_dump(spark: SparkSession, tables_dir: str, prefix: str) -> DataFrame:
     return keyed(tables.qa_lines(spark, tables_dir).where(F.col("file").startswith(prefix)))
 

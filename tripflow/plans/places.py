@@ -7,12 +7,14 @@ the matching trips reach the (partially aggregated) count shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.text import is_decimal, java_trim
 from tripflow.operators.aggregate import count_by
-from tripflow.operators.places import geocode_rejects, normalize_place, place_cells
-from tripflow.operators.trips import TIME_COLUMNS, trip_records
+from tripflow.operators.nearest import with_nearest
+from tripflow.operators.places import geocode_rejects, normalize_place, place_cells, replies_in_force, with_reply_in_force
+from tripflow.operators.trips import DROPOFF_LAT_AT, DROPOFF_LON_AT, TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
@@ -75,6 +77,29 @@ def place_cell_trip_lines_query(spark: SparkSession, tables_dir: str, place: str
     return joined.select("line_id", "pickup_ts", "line")
 
 
+def trip_nearest_place_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The geocoded place nearest to each trip's drop-off point, and its distance."""
+    lat, lon = f"f{DROPOFF_LAT_AT}", f"f{DROPOFF_LON_AT}"
+    trips = trip_records(tables.trip_lines(spark, tables_dir), keep=("line_id", lat, lon), columns=("cell",))
+
+    def number(text: Column) -> Column:
+        return F.when(is_decimal(text), text.try_cast("double"))
+
+    points = trips.where("cell is not null").select(
+        "line_id", number(java_trim(lat)).alias("lat"), number(java_trim(lon)).alias("lon")
+    )
+    places = place_cells_query(spark, tables_dir).select("place", number(F.col("lat")).alias("lat"), number(F.col("lon")).alias("lon"))
+    return with_nearest(points, places).select("line_id", "place", "distance_m")
+
+
+def trip_place_as_of_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips to the cell that a place had at pickup, by the geocoding reply in force at that time."""
+    trips = trip_records(tables.trip_lines(spark, tables_dir), columns=("pickup_ts", "cell"))
+    trips = trips.where("pickup_ts is not null and cell is not null")
+    replies = replies_in_force(tables.geocode_responses(spark, tables_dir))
+    return with_reply_in_force(trips, replies, "pickup_ts").select("line_id", "place", "response_id")
+
+
 # --- check SQL (DuckDB) ----------------------------------------------------
 
 PLACE_CELLS_CTES = r"""
@@ -167,3 +192,33 @@ PLACE_CELL_TRIP_LINES_SQL = _PLACE_TRIPS + """
 SELECT r.line_id, r.pickup_ts, r.line FROM records r JOIN places p ON r.cell = p.cell
 WHERE p.place = 'central plaza'
 """
+
+TRIP_NEAREST_PLACE_SQL = TRIP_PARTS_CTE.rstrip() + ",\n" + PLACE_CELLS_CTES + r"""
+, points AS (
+  SELECT line_id, radians(TRY_CAST(lat_t AS DOUBLE)) AS lat, radians(TRY_CAST(lon_t AS DOUBLE)) AS lon FROM typed
+  WHERE n_fields >= 6 AND coalesce(t4 <> 'trip_distance', true) AND cell IS NOT NULL
+    AND TRY_CAST(lat_t AS DOUBLE) BETWEEN -90 AND 90 AND TRY_CAST(lon_t AS DOUBLE) BETWEEN -180 AND 180
+), sites AS (
+  SELECT place, radians(TRY_CAST(lat AS DOUBLE)) AS lat, radians(TRY_CAST(lon AS DOUBLE)) AS lon FROM places
+  WHERE TRY_CAST(lat AS DOUBLE) BETWEEN -90 AND 90 AND TRY_CAST(lon AS DOUBLE) BETWEEN -180 AND 180
+), distances AS (
+  SELECT line_id, place, 2 * 6371000 * asin(sqrt(least(1.0,
+    pow(sin((s.lat - p.lat) / 2), 2) + cos(p.lat) * cos(s.lat) * pow(sin((s.lon - p.lon) / 2), 2)))) AS distance_m
+  FROM points p, sites s
+)
+SELECT line_id, arg_min(place, (distance_m, place)) AS place, min(distance_m) AS distance_m FROM distances GROUP BY line_id
+"""
+
+TRIP_PLACE_AS_OF_SQL = _PLACE_TRIPS + r"""
+, replies AS (
+  SELECT place_key AS place, response_id, fetched_at,
+    rpad(CASE WHEN strpos(lat, '.') = 0 THEN lat || '.' ELSE lat END, 7, '0') || ',' ||
+    rpad(CASE WHEN strpos(lon, '.') = 0 THEN lon || '.' ELSE lon END, 7, '0') AS cell
+  FROM usable
+), in_force AS (
+  SELECT t.line_id, t.cell, r.place, arg_max(r.response_id, (r.fetched_at, r.response_id)) AS response_id,
+    arg_max(r.cell, (r.fetched_at, r.response_id)) AS place_cell
+  FROM records t JOIN replies r ON r.fetched_at <= t.pickup_ts WHERE t.cell IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT line_id, place, response_id FROM in_force WHERE cell = place_cell
+"""

@@ -52,3 +52,10 @@ def with_columns_once(df: DataFrame, **exprs) -> DataFrame:
     """
     packed = F.struct(*[expr.alias(name) for name, expr in exprs.items()])
     return df.select("*", F.inline(F.array(packed)))
+
+
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as Parquet below the shared folder and read back: worked out once, however often it is read."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
