@@ -26,6 +26,17 @@ def wall_clock_hour(ts: Column) -> Column:
     return ts - F.make_dt_interval(mins=F.minute(ts), secs=F.date_part(F.lit("SECOND"), ts))
 
 
+def wall_clock_instant(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ as if its clock showed UTC, for event-time columns, which must be TIMESTAMP."""
+    days = F.date_diff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return F.timestamp_seconds(((days * 24 + F.hour(ts)) * 60 + F.minute(ts)) * 60 + F.second(ts))
+
+
+def instant_wall_clock(instant: Column) -> Column:
+    """The TIMESTAMP_NTZ that ``wall_clock_instant`` was made of, for whole hours."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(hours=(F.unix_seconds(instant) / 3600).cast("int"))
+
+
 def hour12(hour24: Column) -> Column:
     """Hour on a 12-hour clock, 0-11: noon and midnight are both 0."""
     return hour24 % 12

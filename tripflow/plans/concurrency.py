@@ -35,11 +35,11 @@ CELL_CONCURRENT_TRIPS_SQL = TRIP_PARTS_CTE.rstrip() + r""", ended AS (
 ), counted AS (
   SELECT cell, pickup_ts, dropoff_ts FROM trips UNION ALL SELECT 'all', pickup_ts, dropoff_ts FROM trips
 ), steps AS (
-  SELECT cell, pickup_ts AS at, 1 AS step FROM counted UNION ALL SELECT cell, dropoff_ts, -1 FROM counted
+  SELECT cell, pickup_ts AS moment, 1 AS step FROM counted UNION ALL SELECT cell, dropoff_ts, -1 FROM counted
 ), moments AS (
-  SELECT cell, at, sum(step) AS step FROM steps GROUP BY 1, 2
+  SELECT cell, moment, sum(step) AS step FROM steps GROUP BY 1, 2
 ), running AS (
-  SELECT cell, at, CAST(sum(step) OVER (PARTITION BY cell ORDER BY at) AS BIGINT) AS n FROM moments
+  SELECT cell, moment, CAST(sum(step) OVER (PARTITION BY cell ORDER BY moment) AS BIGINT) AS n FROM moments
 )
-SELECT cell, max(n) AS peak_trips, arg_min(at, (-n, at)) AS peak_at FROM running GROUP BY cell
+SELECT cell, max(n) AS peak_trips, arg_min(moment, (-n, moment)) AS peak_at FROM running GROUP BY cell
 """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tripflow.functions.time import wall_clock_hour
+from tripflow.functions.time import instant_wall_clock, wall_clock_hour, wall_clock_instant
 from tripflow.operators.aggregate import top_distinct_counts
 from tripflow.operators.joins import keyed
 from tripflow.operators.trips import RECORD_COLUMNS, with_trip_parts
@@ -123,15 +123,19 @@ def start_windowed_cell_counts(lines: DataFrame, out_path: str, checkpoint: str,
     """Trips per cell in hourly pickup windows; a window closes once pickups ``lateness`` past it have arrived.
 
     Lines arriving after their window closed are dropped by the watermark;
-    closed windows are appended once, so the sink is final.
+    closed windows are appended once, so the sink is final. A pickup dated later
+    than the line arrived is wrong and left out: it would close all windows
+    before it. ``window_start`` and ``window_end`` are wall-clock times.
     """
     trips = parsed_trips(lines).where("is_record").where(F.col("pickup_ts").isNotNull() & F.col("cell").isNotNull())
     counts = (
-        trips.select(F.col("pickup_ts").cast("timestamp").alias("event_time"), "cell")
+        trips.where("pickup_ts <= received_at").select(wall_clock_instant(F.col("pickup_ts")).alias("event_time"), "cell")
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", WINDOW).alias("w"), "cell")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "cell", "n")
+        .select(
+            instant_wall_clock(F.col("w.start")).alias("window_start"), instant_wall_clock(F.col("w.end")).alias("window_end"), "cell", "n"
+        )
     )
     return _append_files(counts, out_path, checkpoint, available_now, interval)
 
