@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tripflow.operators.aggregate import count_by
 from tripflow.operators.bloom import bloom_probe, build_bloom
 from tripflow.operators.joins import join_keyed, key_faults, keyed
+from tripflow.operators.qa import with_qa_parts
 from tripflow.operators.typos import one_edit_apart
 from tripflow.runtime import written
 from tripflow.sources import tables
 from tripflow.sources.sinks import write_tab_lines
-from tripflow.sources.text import scan_keyed
+from tripflow.sources.text import scan_keyed, scan_lines
 
 # Target false-positive rate of the user-key filter, well inside the 10% budget.
 USER_FILTER_FPP = 0.01
@@ -133,6 +134,20 @@ def run_qa_files_join(spark: SparkSession, tables_dir: str, out_path: str) -> No
     write_joined(joined, out_path)
 
 
+def run_csv_join(
+    spark: SparkSession, left_paths: str | list[str], csv_paths: str | list[str], out_path: str, how: str = "inner", column: str = "asker_id"
+) -> None:
+    """Join keyed text files with quoted question/answer CSV files, from paths to saved ``left TAB right`` lines.
+
+    A CSV line's key is one of its number columns, in plain digits. CSV lines
+    that aren't whole records take no part; those without a number there match
+    nothing, but outer and anti joins list them.
+    """
+    records = with_qa_parts(scan_lines(spark, csv_paths)).where("reason is null")
+    joined = join_keyed(scan_keyed(spark, left_paths), records.select(F.col(column).cast("string").alias("key"), "line"), how)
+    write_joined(joined, out_path)
+
+
 def bloom_filtered_comments_query(spark: SparkSession, tables_dir: str, fpp: float = USER_FILTER_FPP) -> DataFrame:
     """Comment lines whose key a Bloom filter of the distinct user keys accepts.
 

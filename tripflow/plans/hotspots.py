@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tripflow.operators.aggregate import count_by, top_distinct_counts, top_k, top_k_per_group
 from tripflow.operators.bloom import bloom_probe, build_bloom
+from tripflow.operators.faults import or_fail, unsplit, with_dropoff_fault
 from tripflow.operators.trips import TIME_COLUMNS, trip_records
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.sources import tables
@@ -61,18 +62,26 @@ def slot_hotspots_query(spark: SparkSession, tables_dir: str, k: int = 5) -> Dat
 
 
 def run_slot_hotspots(
-    spark: SparkSession, trip_files: str | list[str], slots: DataFrame, out_dir: str, slot_set: str = LATE_SATURDAY, k: int = 5
+    spark: SparkSession, trip_files: str | list[str], slots: DataFrame, out_dir: str, slot_set: str = LATE_SATURDAY, k: int = 5,
+    strict: bool = False,
 ) -> None:
     """Hotspots of a slot set's weekdays from trip CSV files, folders or patterns, in three saved steps.
 
     ``out_dir``/filtered gets the selected lines unchanged; /counts, made from
     these, ``cell TAB n`` for every cell; /top, made from the counts, the ``k``
-    greatest distinct counts in ascending order.
+    greatest distinct counts in ascending order. A ``strict`` run fails on a line
+    without a pickup field, and on a selected trip whose drop-off can't be read.
     """
     filtered, saved_counts, top = (f"{out_dir.rstrip('/')}/{step}" for step in HOTSPOT_STEPS)
-    trips = trip_records(scan_lines(spark, trip_files), keep=("line",), columns=TIME_COLUMNS).where(F.col("pickup_ts").isNotNull())
+    lines = scan_lines(spark, trip_files)
+    if strict:
+        lines = with_dropoff_fault(lines).where(or_fail(unsplit())).select("line")
+    trips = trip_records(lines, keep=("line",), columns=TIME_COLUMNS).where(F.col("pickup_ts").isNotNull())
     write_lines(trips.join(F.broadcast(slot_weekdays(slots, slot_set)), "dow", "left_semi"), filtered)
-    trips = trip_records(scan_lines(spark, filtered), keep=(), columns=("cell",))
+    selected = scan_lines(spark, filtered)
+    if strict:
+        selected = with_dropoff_fault(selected).where(or_fail(F.col("fault"))).select("line")
+    trips = trip_records(selected, keep=(), columns=("cell",))
     write_tab_lines(count_by(trips.where(F.col("cell").isNotNull()), "cell"), saved_counts, ["cell", "n"])
     best = top_distinct_counts(scan_counts(spark, saved_counts, "cell"), "cell", k)
     write_tab_lines(best.coalesce(1), top, ["cell", "n"], order_by=["n"])
