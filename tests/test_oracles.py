@@ -8,7 +8,7 @@ import pytest
 
 from tests.oracle import assert_same, data_dir
 
-PLAN_MODULES = ["trip_counts", "places", "peak", "hotspots", "file_join", "qa", "users", "sketches", "ingest", "forecast", "fares", "concurrency", "trip_reports"]
+PLAN_MODULES = ["trip_counts", "places", "peak", "hotspots", "file_join", "qa", "users", "sketches", "ingest", "forecast", "fares", "concurrency", "trip_reports", "hot_areas"]
 
 
 def _pairs():

@@ -141,26 +141,22 @@ def start_windowed_cell_counts(lines: DataFrame, out_path: str, checkpoint: str,
 
 
 def start_busiest_cells(lines: DataFrame, out_path: str, checkpoint: str, k: int = 5, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Per-cell counts kept as streaming state; after each update the current top rows are published.
+    """Per-cell counts kept as streaming state; after each micro-batch the current top rows are published.
 
-    ``out_path/counts`` is the changelog of updated counts; ``out_path/top``
-    holds one committed ranking per micro-batch (the latest is current).
+    ``out_path/top`` holds one committed ranking per micro-batch (the latest is
+    current). It comes from the state alone, so no earlier output is read again.
     """
     trips = parsed_trips(lines).where("is_record").where(F.col("cell").isNotNull())
     counts = trips.groupBy("cell").agg(F.count(F.lit(1)).alias("n"))
-    record = _changelog(f"{out_path}/counts")
     ranking = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         nonlocal ranking
-        record(batch, batch_id)
-        spark = batch.sparkSession
         if ranking is None:
-            ranking = LedgerTable(spark, f"{out_path}/top", mode="snapshot")
-        current = read_changelog(spark, f"{out_path}/counts", ["cell"])
-        ranking.commit(str(batch_id), top_distinct_counts(current, "cell", k))
+            ranking = LedgerTable(batch.sparkSession, f"{out_path}/top", mode="snapshot")
+        ranking.commit(str(batch_id), top_distinct_counts(batch, "cell", k))
 
-    return _writer(counts, checkpoint, available_now, interval, None).outputMode("update").foreachBatch(publish).start()
+    return _writer(counts, checkpoint, available_now, interval, None).outputMode("complete").foreachBatch(publish).start()
 
 
 def read_busiest_cells(spark: SparkSession, out_path: str) -> DataFrame | None:
