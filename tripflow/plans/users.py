@@ -40,25 +40,23 @@ def user_activity_profile_query(spark: SparkSession, tables_dir: str) -> DataFra
 class UserTable:
     """A user table kept current by merging batches of user lines, newest version per user winning.
 
-    Every merge commits the winners of (current table + batch) as a new
-    snapshot through a ledger, so merging a batch twice changes nothing.
+    A merge writes the winners of its own batch and nothing else; reading picks
+    each user's winner among them. The ledger makes merging a batch twice change
+    nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = LedgerTable(spark, path, mode="snapshot")
+        self.table = LedgerTable(spark, path, mode="append")
 
     def current(self) -> DataFrame | None:
-        return self.table.read()
+        versions = self.table.read()
+        return None if versions is None else latest_versions(versions)
 
     def merge(self, batch_id: str, batch_lines: DataFrame) -> bool:
         """Merge one batch; returns False when the batch had already been merged."""
         if self.table.has_batch(batch_id):
             return False
-        incoming = user_versions(batch_lines).select(*USER_COLUMNS)
-        current = self.current()
-        if current is not None:
-            incoming = incoming.unionByName(current.select(*USER_COLUMNS))
-        return self.table.commit(batch_id, latest_versions(incoming))
+        return self.table.commit(batch_id, latest_versions(user_versions(batch_lines)))
 
 
 def line_id_batches(lines: DataFrame, n_batches: int) -> list[tuple[str, DataFrame]]:
