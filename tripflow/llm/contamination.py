@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm import tables
@@ -35,12 +35,16 @@ def word_hashes(df: DataFrame) -> DataFrame:
     return with_columns_once(df, _hashes=hash_each(F.col("_words"))).drop("_words")
 
 
-def fingerprints(df: DataFrame, span: int, *keys: str) -> DataFrame:
-    """Distinct fingerprints of every row: the least half-span run hash inside each run of ``span`` words."""
-    run = max(1, span // 2)
-    df = with_columns_once(df.where(F.size("_hashes") >= span), _runs=window_hashes(F.col("_hashes"), run))
-    minima = F.array_distinct(window_minima(F.col("_runs"), span - run + 1))
-    return df.select(*keys, F.lit(span).alias("span"), F.explode(minima).alias("print"))
+def fingerprints(df: DataFrame, spans: list[int], *keys: str) -> DataFrame:
+    """Distinct fingerprints of every row, for each span: the least half-span run hash inside each run of ``span`` words."""
+
+    def with_span(span: int) -> Column:
+        run = max(1, span // 2)
+        minima = F.array_distinct(window_minima(F.col(f"_runs_{span}"), span - run + 1))
+        return F.transform(minima, lambda print: F.struct(F.lit(span).alias("span"), print.alias("print")))
+
+    df = with_columns_once(df, **{f"_runs_{span}": window_hashes(F.col("_hashes"), max(1, span // 2)) for span in spans})
+    return df.select(*keys, F.inline(F.concat(*map(with_span, spans))))
 
 
 def windows(df: DataFrame, span: int, *keys: str) -> DataFrame:
@@ -65,8 +69,8 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> D
     union = lambda parts: reduce(DataFrame.unionByName, parts)
     of = lambda span: items.where(F.col("span") == span).drop("span")
 
-    known = union([fingerprints(of(s), s) for s in spans]).distinct()
-    found = union([fingerprints(hashed, s, "_text_key") for s in spans])
+    known = union([fingerprints(of(s), [s]) for s in spans]).distinct()
+    found = fingerprints(hashed, spans, "_text_key")  # all spans in one scan
     candidates = tables.saved(found.join(known, ["span", "print"], "left_semi").select("_text_key").distinct(), "candidates")
 
     suspects = word_hashes(texts.join(candidates, "_text_key", "left_semi").dropDuplicates(["_text_key"])).drop("text")
