@@ -97,26 +97,23 @@ def start_trip_rejects(lines: DataFrame, out_path: str, checkpoint: str, availab
 def start_trip_dedup(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Emit the first arrival of each exact line text; later copies are dropped however late.
 
-    Within a micro-batch the first copy is chosen by (received_at, line_id);
-    across batches the committed output itself is the set of seen lines.
+    Within a micro-batch the first copy is chosen by (received_at, line_id). The
+    streaming state knows in which micro-batch a line was first and last seen, so
+    no earlier output is read again; it grows with the number of distinct lines.
     """
     out = None
+    # The same for all rows of a micro-batch, also when it is repeated after a failure.
+    timed = lines.select("line", F.struct("received_at", "line_id", "file").alias("f"), F.current_timestamp().alias("batch_time"))
+    seen = timed.groupBy("line").agg(F.min("f").alias("f"), F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         nonlocal out
         if out is None:
             out = LedgerTable(batch.sparkSession, out_path, mode="append")
-        if out.has_batch(str(batch_id)):
-            return
-        first = batch.groupBy("line").agg(F.min(F.struct("received_at", "line_id", "file")).alias("f")).select(
-            "line", F.col("f.line_id").alias("line_id"), F.col("f.file").alias("file"), F.col("f.received_at").alias("received_at")
-        )
-        seen = out.read()
-        fresh = first if seen is None else first.join(seen.select("line"), "line", "left_anti")
-        out.commit(str(batch_id), fresh)
+        fresh = batch.where("first_seen = last_seen")
+        out.commit(str(batch_id), fresh.select("line", "f.line_id", "f.file", "f.received_at"))
 
-    cols = lines.select("line", "line_id", "file", "received_at")
-    return _writer(cols, checkpoint, available_now, interval, None).foreachBatch(emit).start()
+    return _writer(seen, checkpoint, available_now, interval, None).outputMode("update").foreachBatch(emit).start()
 
 
 def start_windowed_cell_counts(lines: DataFrame, out_path: str, checkpoint: str, lateness: str = DEFAULT_LATENESS, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
