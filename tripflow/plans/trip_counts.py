@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tripflow.operators.aggregate import (
     argmax_per_group, count_by, number_per_group, top_distinct_counts, top_k_per_group,
 )
+from tripflow.operators.line_patterns import with_line_patterns
 from tripflow.operators.trips import TIME_COLUMNS, coarse_cell, trip_fields, trip_records, trip_rejects, with_trip_parts
 from tripflow.plans.trip_sql import TRIP_PARTS_CTE
 from tripflow.runtime import cut_lineage, new_work_dir
@@ -57,6 +58,19 @@ def reject_reason_counts_query(spark: SparkSession, tables_dir: str) -> DataFram
     return count_by(trip_rejects_query(spark, tables_dir), "reason")
 
 
+def reject_line_patterns_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined lines grouped by how they are broken, each group with its period and its first line as an example."""
+    lines = with_line_patterns(tables.trip_lines(spark, tables_dir, "line_id", "received_at", "line"))
+    first = F.min_by("line", "line_id")
+    return lines.groupBy("reason", "n_fields", "pattern").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
+        F.min("line_id").alias("example_line_id"),
+        first.alias("example_line"),
+    )
+
+
 def trip_reject_samples_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined lines numbered by line_id within each reason, so that a dashboard can page through them."""
     rejects = cut_lineage(trip_rejects(tables.trip_lines(spark, tables_dir), keep=("line_id", "line")))
