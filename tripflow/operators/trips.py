@@ -21,6 +21,8 @@ N_TRIP_FIELDS = 19
 PICKUP_AT = 1
 DROPOFF_AT = 2
 DISTANCE_AT = 4
+PICKUP_LON_AT = 5
+PICKUP_LAT_AT = 6
 DROPOFF_LON_AT = 9
 DROPOFF_LAT_AT = 10
 TOTAL_AMOUNT_AT = 18
