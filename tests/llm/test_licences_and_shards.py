@@ -94,11 +94,25 @@ def test_small_groups_stay_whole_beside_a_large_one(spark):
     assert {len(shards) for shards in spread.values()} == {1}
 
 
-def test_groups_that_fit_are_placed_whole():
-    plan = sharding.placing({(7, 0): 1, (3, 0): 2, (2, 0): 2, (2, 1): 1}, [6, 6, 7])
-    assert plan == [
-        (7, 0, 1, [(7, 2)]), (3, 0, 2, [(3, 0)]), (2, 1, 1, [(2, 1)]), (2, 0, 2, [(2, 1)]),
-    ]
+def test_each_round_leaves_fewer_links_cut(spark):
+    """Most groups want the first shard, so the others move on to their next choice."""
+    rows = [(g, size, [(size - 1, 0), (1, -1 - g % 3)]) for g, size in enumerate([9] * 5 + [4] * 20 + [2] * 30)]
+    groups = spark.createDataFrame(rows, "_group long, _size long, _votes array<struct<members: long, shard: int>>")
+    room, sizes, scattered, left = [60, 50, 40, 40], {g: size for g, size, _ in rows}, [], {g for g, _, _ in rows}
+    for moved in sharding.propagated(groups, room):
+        homes = {r[0]: r[1] for r in moved.collect()}
+        assert set(homes) <= left and all(len(pieces) == 1 and pieces[0][0] == sizes[g] for g, pieces in homes.items())
+        left -= set(homes)
+        scattered.append(sum(sizes[g] for g in left))
+    assert not left and sum(room) == 190 - sum(sizes.values()) and min(room) >= 0
+    assert 2 <= len(scattered) <= 5 and scattered == sorted(set(scattered), reverse=True)
+
+
+def test_groups_that_fit_nowhere_are_split(spark):
+    docs = spark.range(40).withColumn("g", F.floor(F.col("id") / 8))
+    got = sharding.balanced_shards(docs, F.col("g"), F.col("id"), shards=4).collect()
+    spread = {g: len({r.shard for r in got if r.g == g}) for g in range(5)}
+    assert sorted(spread.values()) == [1, 1, 1, 1, 4] and set(Counter(r.shard for r in got).values()) == {10}
 
 
 def test_derived_warc_records(spark):

@@ -1,15 +1,17 @@
 """Shards of even row counts that keep linked documents together, by balanced label propagation.
 
-Documents start in shards dealt by their id. A group of linked documents asks
-to move to the shard where most of its members are; a group is a hub, so links
-cost one row per member however large it is. Larger groups are placed first. A
-group that its shard has no room for goes to the fullest shard that has, so only
-groups that fit nowhere are split: those larger than a shard, and at most one
-more for every shard that is filled up. Groups of equal size and wish are
-interchangeable, so the placing needs only their number. Unlinked documents
-then fill what is left of the quotas, which makes row counts differ by one at
-most. Row numbers inside a shard come from counts of hash buckets, so no shard
-is gathered in one task.
+Documents start in shards dealt by their id, so links between them are cut. All
+members of a group are neighbours of each other: the group is a hub that holds
+one row with its members' shards, so links cost one row per member however large
+a group is. In each round, every group that is still scattered asks for the
+shard where most of its members are, among those that have room for it. A shard
+takes in the larger groups first, up to its quota. A group refused once finds no
+room in that shard later, so there are at most as many rounds as shards. Groups
+larger than a shard are split over whole shards before the first round, and
+those that fit nowhere after the last one, fewer than there are shards, over
+what is free. Unlinked documents then fill the quotas, which makes row counts
+differ by one at most. Row numbers inside a shard come from counts of hash
+buckets, so no shard is gathered in one task.
 
 Nulls: a NULL text has no bytes and counts as equal to an empty one. Rows with
 equal doc_id are separate rows of equal standing. Extra columns are kept by
@@ -18,90 +20,112 @@ equal doc_id are separate rows of equal standing. Extra columns are kept by
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripflow.llm import tables
 
 SHARDS = 16
 # Rows per bucket within which row numbers are sorted out by one task.
 BUCKET_ROWS = 50_000
+# What a group asks for that no shard has room for.
+NOWHERE = -1
+PIECES = T.ArrayType(T.StructType([T.StructField("until", T.LongType()), T.StructField("shard", T.IntegerType())]))
+
+
+def split_up(size: int, room: list[int]) -> list[tuple[int, int]]:
+    """Deal ``size`` rows to the shards with most room, which shrinks: (number of the first row beyond the piece, shard)."""
+    pieces, dealt = [], 0
+    while dealt < size:
+        shard = max(range(len(room)), key=lambda s: room[s])
+        piece = min(room[shard], size - dealt)
+        room[shard] -= piece
+        dealt += piece
+        pieces.append((dealt, shard))
+    return pieces
+
+
+def taken_in(asking: dict[tuple[int, int], int], room: list[int]) -> dict[tuple[int, int], int]:
+    """How many groups of each (size, shard asked for) get their wish, larger ones first; ``room`` shrinks."""
+    taken = {}
+    for size, shard in sorted(asking, reverse=True):
+        taken[size, shard] = min(asking[size, shard], room[shard] // size)
+        room[shard] -= taken[size, shard] * size
+    return taken
 
 
-def placing(classes: dict[tuple[int, int], int], quotas: list[int]) -> list[tuple[int, int, int, list[tuple[int, int]]]]:
-    """Where groups go, given the number of groups by (size, wanted shard) and the rows each shard takes.
+def with_pieces(groups: DataFrame, room: list[int]) -> DataFrame:
+    """``_group`` and ``_pieces`` of groups that fit in no shard, of which there are fewer than two for each shard."""
+    split = [(r[0], split_up(r[1], room)) for r in groups.orderBy(F.desc("_size"), "_group").select("_group", "_size").collect()]
+    schema = T.StructType([groups.schema["_group"], T.StructField("_pieces", PIECES)])
+    return groups.sparkSession.createDataFrame(split, schema)
 
-    Gives (size, wanted, until, pieces): groups of that class numbered below ``until``, and not below that of an
-    earlier entry, have their rows up to each piece's first number in the shard that is its second.
+
+def propagated(groups: DataFrame, room: list[int]) -> Iterator[DataFrame]:
+    """One table per round: ``_group`` and ``_pieces`` of the groups that moved into one shard; ``room`` shrinks.
+
+    ``groups`` has ``_group``, ``_size`` and ``_votes``: an array of (members, -shard). What still fits nowhere comes last.
     """
-    room, plan = list(quotas), []
-    for size in sorted({size for size, _ in classes}, reverse=True):
-        left = {}
-        for wanted in sorted(w for s, w in classes if s == size):
-            n = min(classes[size, wanted], room[wanted] // size)
-            room[wanted] -= n * size
-            left[wanted] = n
-            if n:
-                plan.append((size, wanted, n, [(size, wanted)]))
-        for wanted, done in left.items():
-            while done < classes[size, wanted]:
-                fitting = [s for s, free in enumerate(room) if free >= size]
-                if fitting:
-                    shard = min(fitting, key=lambda s: room[s])
-                    n = min(classes[size, wanted] - done, room[shard] // size)
-                    pieces = [(size, shard)]
-                    room[shard] -= n * size
-                else:
-                    n, pieces, dealt = 1, [], 0
-                    while dealt < size:
-                        shard = max(range(len(room)), key=lambda s: room[s])
-                        piece = min(room[shard], size - dealt)
-                        room[shard] -= piece
-                        dealt += piece
-                        pieces.append((dealt, shard))
-                done += n
-                plan.append((size, wanted, done, pieces))
-    return plan
+    scattered = groups
+    while True:
+        free = F.array(*[F.lit(n) for n in room])
+        voted = F.array_max(F.filter("_votes", lambda v: F.get(free, -v["shard"]) >= F.col("_size")))["shard"]
+        # Without a member in a shard with room, any such shard will do: groups spread over them by their hash.
+        fitting = F.filter(F.array(*[F.lit(s) for s in range(len(room))]), lambda s: F.get(free, s) >= F.col("_size"))
+        any_fitting = F.get(fitting, F.pmod(F.xxhash64("_group"), F.greatest(F.size(fitting), F.lit(1))).cast("int"))
+        asking = scattered.withColumn("_wanted", F.coalesce(-voted, any_fitting, F.lit(NOWHERE)))
+        # One row per size and shard: distinct sizes grow with the root of the row count.
+        wishes = {(r[0], r[1]): r[2] for r in asking.groupBy("_size", "_wanted").count().collect()}
+        total, wishes = sum(wishes.values()), {wish: n for wish, n in wishes.items() if wish[1] != NOWHERE}
+        if not wishes:
+            if total:
+                yield with_pieces(scattered, room)
+            return
+        taken = [(*wish, n) for wish, n in taken_in(wishes, room).items()]
+        taken = groups.sparkSession.createDataFrame(taken, "_size long, _wanted int, _taken long")
+        asking = asking.join(F.broadcast(taken), ["_size", "_wanted"], "left")
+        wish = F.struct("_size", "_wanted")
+        asking = numbered(asking.withColumns({"_wish": wish, "_key": F.col("_group")}), "_wish", [F.col("_group")], total, F.lit(1))
+        asking = tables.saved(asking.withColumn("_moves", F.coalesce(F.col("_slot") < F.col("_taken"), F.lit(False))), "shard-round")
+        home = F.array(F.struct(F.col("_size").alias("until"), F.col("_wanted").alias("shard")))
+        yield asking.where("_moves").select("_group", home.alias("_pieces"))
+        scattered = asking.where("not _moves").select(*groups.columns)
 
 
 def gathered(rows: DataFrame, quotas: list[int]) -> DataFrame:
-    """Rows with ``_group``, ``_key`` and ``_shard``: groups gather in one shard each, within quotas, as far as they fit."""
+    """Rows with ``_group``, ``_key``, ``_size`` and ``_shard``: groups gather in one shard each, within quotas, as far as they fit."""
     members = rows.where(F.col("_group").isNotNull())
-    votes = members.groupBy("_group", "_shard").agg(F.count(F.lit(1)).alias("n"))
-    groups = votes.groupBy("_group").agg(
-        F.sum("n").alias("_size"), F.max_by("_shard", F.struct("n", -F.col("_shard"))).alias("_wanted")
-    )
-    groups = tables.saved(groups.withColumn("_key", F.col("_group")), "groups")
-    # One row per size and shard: distinct sizes grow with the root of the row count.
-    classes = {(r[0], r[1]): r[2] for r in groups.groupBy("_size", "_wanted").count().collect()}
-    if not classes:
-        return rows
-    plan = rows.sparkSession.createDataFrame(
-        placing(classes, quotas), "_size long, _wanted int, until long, pieces array<struct<until: long, shard: int>>"
-    )
-    plan = plan.groupBy("_size", "_wanted").agg(F.sort_array(F.collect_list(F.struct("until", "pieces"))).alias("_plan"))
-    groups = numbered(groups.withColumn("_class", F.struct("_size", "_wanted")), "_class", [F.col("_key")], sum(classes.values()))
-    entry = F.get(F.filter("_plan", lambda e: e["until"] > F.col("_slot")), F.lit(0))
-    groups = groups.join(F.broadcast(plan), ["_size", "_wanted"]).select("_group", entry["pieces"].alias("_pieces"))
-    rows = tables.saved(rows.join(groups, "_group", "left"), "shard-labels")
+    votes = members.groupBy("_group", "_size", "_shard").agg(F.count(F.lit(1)).alias("members"))
+    vote = F.struct("members", (-F.col("_shard")).alias("shard"))
+    groups = tables.saved(votes.groupBy("_group", "_size").agg(F.collect_list(vote).alias("_votes")), "groups")
+    room, most = list(quotas), max(quotas)
+    homes = with_pieces(groups.where(F.col("_size") > most), room)
+    for moved in propagated(groups.where(F.col("_size") <= most), room):
+        homes = homes.unionByName(moved)
+    rows = tables.saved(rows.join(homes, "_group", "left"), "shard-labels")
 
     split = F.coalesce(F.size("_pieces") > 1, F.lit(False))
     whole = rows.where(~split).withColumn("_shard", F.coalesce(F.get("_pieces", F.lit(0))["shard"], "_shard"))
-    # Few groups are split, so their rows are dealt into more buckets than those of all shards.
-    parts = numbered(rows.where(split), "_group", [F.col("_key")], sum(quotas) * len(quotas))
+    parts = numbered(rows.where(split), "_group", [F.col("_key")], sum(quotas), F.col("_size"))
     piece = F.get(F.filter("_pieces", lambda p: p["until"] > F.col("_slot")), F.lit(0))
     return whole.unionByName(parts.withColumn("_shard", piece["shard"]).drop("_slot")).drop("_pieces")
 
 
-def numbered(rows: DataFrame, part: str, order: list[Column], total: int) -> DataFrame:
-    """Add ``_slot``, gapless from 0 within ``part``: linked rows first, group by group."""
+def numbered(rows: DataFrame, part: str, order: list[Column], total: int, size: Column) -> DataFrame:
+    """Add ``_slot``, gapless from 0 within ``part``: linked rows first, group by group. ``size`` is that of a row's group."""
     buckets = max(1, total // BUCKET_ROWS)
     linked = F.col("_group").isNotNull()
     rows = rows.withColumn(
         "_bucket", F.when(linked, F.pmod(F.xxhash64("_group"), F.lit(buckets))).otherwise(buckets + F.pmod(F.xxhash64("_key"), F.lit(buckets)))
     )
-    # A group may be of any size, so its rows are dealt out once more.
-    rows = rows.withColumn("_deal", F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(buckets)))
+    # A group larger than a bucket has a number of its own and is dealt out once more, in proportion to its size.
+    large = linked & (size > BUCKET_ROWS)
+    deals = F.floor(size / BUCKET_ROWS) + 1
+    rows = rows.withColumn("_deal", F.when(large, F.struct(F.xxhash64("_group").alias("of"), F.pmod(F.xxhash64("_key", F.lit(1)), deals).alias("n"))))
+    rows = rows.withColumn("_deal", F.coalesce("_deal", F.struct(F.lit(0).cast("bigint").alias("of"), F.lit(0).cast("bigint").alias("n"))))
     counts = rows.groupBy(part, "_bucket", "_deal").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(part).orderBy("_bucket", "_deal").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
@@ -114,14 +138,13 @@ def numbered(rows: DataFrame, part: str, order: list[Column], total: int) -> Dat
 def balanced_shards(docs: DataFrame, group: Column, key: Column, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot``. ``group`` links rows (NULL: none); ``key`` orders rows of a group."""
     rows = docs.withColumns({"_group": group, "_key": key})
-    sizes = rows.groupBy("_group").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1").select("_group")
-    rows = rows.join(sizes.withColumn("_linked", F.lit(True)), "_group", "left")
-    rows = rows.withColumn("_group", F.when(F.col("_linked"), F.col("_group"))).drop("_linked")
+    sizes = rows.where("_group is not null").groupBy("_group").agg(F.count(F.lit(1)).alias("_size")).where("_size > 1")
+    rows = rows.join(sizes, "_group", "left").withColumn("_group", F.when(F.col("_size").isNotNull(), F.col("_group")))
     rows = tables.saved(rows.withColumn("_shard", F.pmod(F.xxhash64("_key"), F.lit(shards)).cast("int")), "shard-rows")
     total = rows.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     rows = gathered(rows, quotas)
-    rows = tables.saved(numbered(rows, "_shard", [F.col("_group"), F.col("_key")], total), "shard-slots")
+    rows = tables.saved(numbered(rows, "_shard", [F.col("_group"), F.col("_key")], total, F.col("_size")), "shard-slots")
 
     # One row per shard: its count, and so how many rows it has too many or too few.
     have = {r[0]: r[1] for r in rows.groupBy("_shard").count().collect()}
