@@ -14,7 +14,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.runtime import cut_lineage
@@ -48,6 +48,21 @@ def _keys(df: DataFrame, key_cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in key_cols]
 
 
+def _places(df: DataFrame, keys: list[Column], n_blocks: int, n_hashes: int, group_cols: Sequence[str] = ()) -> DataFrame:
+    """The block and the places in it of every key, one row each; none for NULL keys."""
+    for c in keys:
+        df = df.where(c.isNotNull())
+    places = F.explode(F.array(*[_place(keys, i, BLOCK_BITS) for i in range(n_hashes)]))
+    return df.select(*group_cols, _place(keys, n_hashes, n_blocks).alias("block"), places.alias("__place"))
+
+
+def _as_blocks(places: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    bit = F.expr(f"shiftleft(1L, __place % {WORD_BITS})")
+    word = F.floor(F.col("__place") / WORD_BITS)
+    words = [F.coalesce(F.bit_or(F.when(word == i, bit)), F.lit(0).cast("bigint")) for i in range(BLOCK_BITS // WORD_BITS)]
+    return places.groupBy(*group_cols, "block").agg(F.array(*words).alias("bits"))
+
+
 def build_bloom(
     keys_df: DataFrame,
     key_cols: Sequence[str | Column],
@@ -62,16 +77,8 @@ def build_bloom(
     """
     m, k = bloom_size(expected_keys, fpp)
     keys = _keys(keys_df, key_cols)
-    present = keys_df
-    for c in keys:
-        present = present.where(c.isNotNull())
     n_blocks = math.ceil(m * BLOCK_SLACK / BLOCK_BITS)
-    places = F.explode(F.array(*[_place(keys, i, BLOCK_BITS) for i in range(k)]))
-    exploded = present.select(*group_cols, _place(keys, k, n_blocks).alias("block"), places.alias("__place"))
-    bit = F.expr(f"shiftleft(1L, __place % {WORD_BITS})")
-    word = F.floor(F.col("__place") / WORD_BITS)
-    words = [F.coalesce(F.bit_or(F.when(word == i, bit)), F.lit(0).cast("bigint")) for i in range(BLOCK_BITS // WORD_BITS)]
-    blocks = exploded.groupBy(*group_cols, "block").agg(F.array(*words).alias("bits"))
+    blocks = _as_blocks(_places(keys_df, keys, n_blocks, k, group_cols), group_cols)
     # Written once to the shared folder: every probe reads the same blocks
     # instead of rebuilding them from the key table.
     return BloomFilter(cut_lineage(blocks), n_blocks, k, tuple(group_cols))
@@ -96,3 +103,48 @@ def bloom_probe(df: DataFrame, bloom: BloomFilter, key_cols: Sequence[str | Colu
         for i in range(bloom.n_hashes)
     ]
     return out.join(bloom.blocks.alias("__bloom"), cond, "left_semi").drop("__block", "__places")
+
+
+@dataclass(frozen=True)
+class RemovableKeys:
+    """A Bloom filter that can drop keys again: it counts how often each bit was set.
+
+    ``counts`` has one row (block, __place, n) for each bit in use. Only keys added before may be removed,
+    each as often as it was added at most; then keys that remain are always found. Filters of equal size
+    merge into that of all their keys, so batches can be counted apart.
+    """
+
+    counts: DataFrame
+    n_blocks: int
+    n_hashes: int
+
+    def _with(self, more: DataFrame) -> RemovableKeys:
+        """``more`` is counted before it is sent on, so frequent bits cost one row per task."""
+        counts = self.counts.unionByName(more).groupBy("block", "__place").agg(F.sum("n").alias("n")).where("n != 0")
+        return RemovableKeys(cut_lineage(counts), self.n_blocks, self.n_hashes)
+
+    def _changed(self, df: DataFrame, key_cols: Sequence[str | Column], step: int) -> RemovableKeys:
+        places = _places(df, _keys(df, key_cols), self.n_blocks, self.n_hashes)
+        return self._with(places.groupBy("block", "__place").agg((F.count(F.lit(1)) * step).alias("n")))
+
+    def added(self, df: DataFrame, key_cols: Sequence[str | Column]) -> RemovableKeys:
+        return self._changed(df, key_cols, 1)
+
+    def removed(self, df: DataFrame, key_cols: Sequence[str | Column]) -> RemovableKeys:
+        return self._changed(df, key_cols, -1)
+
+    def merged(self, other: RemovableKeys) -> RemovableKeys:
+        if (self.n_blocks, self.n_hashes) != (other.n_blocks, other.n_hashes):
+            raise ValueError("filters of different sizes can't be merged")
+        return self._with(other.counts)
+
+    def as_bloom(self) -> BloomFilter:
+        """The filter of the keys held now, to probe with ``bloom_probe``."""
+        return BloomFilter(cut_lineage(_as_blocks(self.counts.where("n > 0"))), self.n_blocks, self.n_hashes)
+
+
+def removable_keys(spark: SparkSession, expected_keys: int, fpp: float) -> RemovableKeys:
+    """An empty filter for ``expected_keys`` at false-positive rate ``fpp``."""
+    m, k = bloom_size(expected_keys, fpp)
+    none = spark.createDataFrame([], "block int, __place int, n long")
+    return RemovableKeys(none, math.ceil(m * BLOCK_SLACK / BLOCK_BITS), k)

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import java_trim, to_int_or_null
+from tripflow.operators.bloom import bloom_probe, removable_keys
 from tripflow.operators.qa import qa_records
 from tripflow.operators.users import USER_COLUMNS, latest_versions, user_versions
-from tripflow.runtime import new_work_dir
+from tripflow.runtime import new_work_dir, written
 from tripflow.sources import tables
 from tripflow.sources.ledger import LedgerTable
 
+# Users not seen for longer than this have lapsed.
+ACTIVE_DAYS = 90
+ACTIVE_FILTER_FPP = 0.01
+
 
 def latest_user_records_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_versions(user_versions(tables.user_lines(spark, tables_dir)))
@@ -84,6 +89,22 @@ def user_records_upsert_query(spark: SparkSession, tables_dir: str, n_batches: i
     return current.select(*USER_COLUMNS)
 
 
+def removable_key_filter_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comment lines that may be by an active user, by a filter of user ids that lapsed users were removed from.
+
+    A user lapses when last seen ``ACTIVE_DAYS`` before the latest sign of any user. The filter is changed in
+    place, not built anew, as a daily job would do it. No comment by an active user is missing.
+    """
+    users = latest_user_records_query(spark, tables_dir).select("user_id", "last_seen")
+    users = written(users, "last-seen")
+    lapsed = F.lit(users.agg(F.max("last_seen")).first()[0]) - F.make_dt_interval(days=F.lit(ACTIVE_DAYS))
+    known = removable_keys(spark, users.count(), ACTIVE_FILTER_FPP).added(users, ["user_id"])
+    active = known.removed(users.where(F.col("last_seen") < lapsed), ["user_id"])
+    user = to_int_or_null(java_trim(F.get(F.split("line", "\t", -1), 0)), "bigint")
+    comments = tables.comment_lines(spark, tables_dir).select("line_id", user.alias("user_id"), "line")
+    return bloom_probe(comments, active.as_bloom(), ["user_id"])
+
+
 LATEST_USER_RECORDS_SQL = r"""
 WITH s AS (SELECT line, string_split(line, chr(9)) AS f FROM user_lines),
 t AS (
