@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.text import is_decimal
 from tripflow.operators.trips import FIELD_NAMES, trip_fields, with_trip_parts
+from tripflow.runtime import with_columns_once, written
 
 # A shape is usual when one in this many clean lines has it, which leaves at most as many usual shapes per position.
 USUAL_ONE_IN = 1000
@@ -32,10 +33,17 @@ def field_shape(text: Column) -> Column:
 
 
 def usual_shapes(clean: DataFrame) -> list[list[str]]:
-    """The usual shapes of each position, from ``shapes`` of clean lines."""
-    n = clean.count()
-    counts = clean.select(F.posexplode("shapes").alias("position", "shape")).where("shape is not null").groupBy("position", "shape").count()
-    usual = counts.where(F.col("count") * USUAL_ONE_IN >= n).select("position", "shape").collect()
+    """The usual shapes of each position, from the fields of clean lines.
+
+    Fields that differ in their digits only are counted together before their shape is worked out.
+    """
+    alike = F.array(*[F.translate(name, "123456789", "000000000") for name in FIELD_NAMES])
+    counts = clean.select(F.posexplode(alike).alias("position", "text")).where("text is not null").groupBy("position", "text").count()
+    counts = counts.groupBy("position", field_shape(F.col("text")).alias("shape")).agg(F.sum("count").alias("n"))
+    # Every line has a first field, so the first position counts the lines.
+    counts = written(counts, "field-shapes")
+    n_lines = counts.where("position = 0").agg(F.sum("n")).first()[0] or 0
+    usual = counts.where(F.col("n") * USUAL_ONE_IN >= n_lines).select("position", "shape").collect()
     return [sorted(r.shape for r in usual if r.position == i) for i in range(len(FIELD_NAMES))]
 
 
@@ -46,14 +54,13 @@ def with_line_patterns(lines: DataFrame, line: str = "line") -> DataFrame:
     wrong, such as a thirteenth month.
     """
     parts = with_trip_parts(lines, line).select(*lines.columns, "reason")
-    shaped = trip_fields(parts, line).select(
-        *parts.columns, "n_fields", F.array(*[field_shape(F.col(name)) for name in FIELD_NAMES]).alias("shapes")
-    )
-    usual = usual_shapes(shaped.where("reason is null"))
+    usual = usual_shapes(trip_fields(parts.where("reason is null"), line))
+    faulty = trip_fields(parts.where("reason is not null"), line)
+    faulty = with_columns_once(faulty, shapes=F.array(*[field_shape(F.col(name)) for name in FIELD_NAMES]))
     unusual = [
         F.when(~F.get("shapes", F.lit(i)).isin(usual[i]), F.concat(F.lit(f"{name}="), F.get("shapes", F.lit(i))))
         for i, name in enumerate(FIELD_NAMES)
     ]
-    return shaped.where("reason is not null").select(
+    return faulty.select(
         *lines.columns, "reason", "n_fields", F.concat_ws(", ", *unusual).alias("pattern")
     )
