@@ -49,6 +49,19 @@ def test_full_outer_is_inner_plus_symmetric_anti(sides):
     assert len(left_outer) == len(_pairs(join_keyed(left, right, "inner"))) + 3
 
 
+def test_a_key_with_many_pairs_is_spread_and_complete(spark):
+    """Lines made up for the test: one key with 3000 x 2000 pairs, some of them exact copies, beside ordinary keys."""
+    left = [f"\t{i // 2}" for i in range(3000)] + LEFT[:3] + LEFT[4:]
+    right = [f"\t{i // 4}" for i in range(2000)] + RIGHT[:3] + RIGHT[4:]
+    lft, rgt = (keyed(spark.createDataFrame([(line,) for line in lines], "line string")) for lines in (left, right))
+    for how in ("fullouter",):
+        joined = join_keyed(lft, rgt, how)
+        assert _pairs(joined.where("key != ''")) == _pairs(join_keyed(lft.where("key != ''"), rgt.where("key != ''"), how))
+        pairs = joined.where("key = ''").groupBy("left_line", "right_line").count().groupBy("count").count().collect()
+        assert [tuple(r) for r in pairs] == [(2 * 4, 1500 * 500)]
+        assert joined.where("key = ''").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_unknown_join_type_raises(sides):
     with pytest.raises(ValueError):
         join_keyed(*sides, how="semi")

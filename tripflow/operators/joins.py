@@ -4,6 +4,11 @@ Inner and one-sided outer joins are Spark's own, which adaptive execution can
 split when one key is hot. It can't split a full outer join, so that one is a
 left outer join and the right lines without a partner; those are found against
 the distinct keys of the other side, as are the lines of an anti join.
+
+Lines of a key that makes very many pairs are few, so no split by size would
+spread their pairs. They are packed into blocks, and blocks meet in tiles that
+go to different tasks. A block's pairs stand together, so the same lines recur
+at short distances and columnar files stay small.
 """
 
 from __future__ import annotations
@@ -12,8 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import first_tab_field, java_trim
+from tripflow.runtime import written
 
 JOIN_TYPES = ("inner", "leftouter", "rightouter", "fullouter", "anti")
+# Keys with at least so many pairs are joined in tiles.
+MANY_PAIRS = 1_000_000
+# Lines of a block, and blocks on each side of a tile, on average.
+BLOCK_LINES = 64
+TILE_BLOCKS = 24
 
 
 def keyed(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -21,18 +32,59 @@ def keyed(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("key", first_tab_field(line))
 
 
-def join_keyed(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+def busy_keys(left: DataFrame, right: DataFrame, many_pairs: int = MANY_PAIRS) -> DataFrame:
+    """Keys that make ``many_pairs`` pairs or more, with the number of blocks on both sides.
+
+    With M and N lines there are at most sqrt(M * N / many_pairs) of them.
+    """
+    n_left, n_right = (side.groupBy("key").agg(F.count(F.lit(1)).alias(name)) for side, name in ((left, "n_left"), (right, "n_right")))
+    busy = n_left.join(n_right, "key").where(F.col("n_left") * F.col("n_right").cast("double") >= many_pairs)
+    return busy.select("key", *[F.ceil(F.col(f"n_{side}") / BLOCK_LINES).alias(f"{side}_blocks") for side in ("left", "right")])
+
+
+def _in_blocks(lines: DataFrame, busy: DataFrame, side: str, other: str) -> DataFrame:
+    """Lines of busy keys as arrays, one for each block and each tile that the block is in."""
+    # By chance, as exact copies of a line must not all fall into one block; with a fixed seed, so that a repeated task deals alike.
+    dealt = lines.join(F.broadcast(busy), "key").withColumn("block", F.floor(F.rand(1) * F.col(f"{side}_blocks")))
+    blocks = dealt.groupBy("key", "block", f"{other}_blocks").agg(F.collect_list(f"{side}_line").alias(f"{side}_lines"))
+    last_tile = F.floor((F.col(f"{other}_blocks") - 1) / TILE_BLOCKS)
+    own_tile = F.floor(F.col("block") / TILE_BLOCKS).alias(f"{side}_tile")
+    return blocks.select("key", f"{side}_lines", own_tile, F.explode(F.sequence(F.lit(0).cast("bigint"), last_tile)).alias(f"{other}_tile"))
+
+
+def busy_pairs(left: DataFrame, right: DataFrame, busy: DataFrame) -> DataFrame:
+    """All pairs of the lines of busy keys."""
+    tile = ["key", "left_tile", "right_tile"]
+    # With their number given, Spark doesn't merge partitions whose lines are few but whose pairs are many.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [_in_blocks(left, busy, "left", "right"), _in_blocks(right, busy, "right", "left")]
+    met = sides[0].repartition(tasks, *tile).join(sides[1].repartition(tasks, *tile), tile)
+    met = met.select("key", F.explode("left_lines").alias("left_line"), "right_lines")
+    return met.select("key", "left_line", F.explode("right_lines").alias("right_line"))
+
+
+def join_keyed(left: DataFrame, right: DataFrame, how: str = "inner", many_pairs: int = MANY_PAIRS) -> DataFrame:
     """Join two ``(key, line)`` tables into ``(key, left_line, right_line)``.
 
     ``how`` is case-insensitive: inner, leftouter, rightouter, fullouter, or
     anti (lines of either side whose key has no partner on the other side).
     m left and n right lines on a key give m x n pairs; a missing side is NULL.
+    Keys are counted first, unless the join is anti.
     """
     kind = how.lower()
     if kind not in JOIN_TYPES:
         raise ValueError(f"unknown join type {how!r}; expected one of {JOIN_TYPES}")
     lft = left.select("key", F.col("line").alias("left_line"))
     rgt = right.select("key", F.col("line").alias("right_line"))
+    if kind != "anti":
+        busy = written(busy_keys(lft, rgt, many_pairs), "busy-keys")
+        if not busy.isEmpty():
+            rest = [side.join(F.broadcast(busy.select("key")), "key", "left_anti") for side in (lft, rgt)]
+            return _joined(*rest, kind).unionByName(busy_pairs(lft, rgt, busy))
+    return _joined(lft, rgt, kind)
+
+
+def _joined(lft: DataFrame, rgt: DataFrame, kind: str) -> DataFrame:
     if kind in ("inner", "leftouter", "rightouter"):
         return lft.join(rgt, "key", {"inner": "inner", "leftouter": "left", "rightouter": "right"}[kind])
     only_right = rgt.join(lft.select("key").distinct(), "key", "left_anti")
