@@ -54,7 +54,7 @@ def test_a_key_with_many_pairs_is_spread_and_complete(spark):
     left = [f"\t{i // 2}" for i in range(3000)] + LEFT[:3] + LEFT[4:]
     right = [f"\t{i // 4}" for i in range(2000)] + RIGHT[:3] + RIGHT[4:]
     lft, rgt = (keyed(spark.createDataFrame([(line,) for line in lines], "line string")) for lines in (left, right))
-    for how in ("fullouter", "inner", "leftouter"):
+    for how in ("fullouter", "inner", "leftouter", "rightouter"):
         joined = join_keyed(lft, rgt, how)
         assert _pairs(joined.where("key != ''")) == _pairs(join_keyed(lft.where("key != ''"), rgt.where("key != ''"), how))
         pairs = joined.where("key = ''").groupBy("left_line", "right_line").count().groupBy("count").count().collect()
