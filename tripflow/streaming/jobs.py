@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions.time import instant_wall_clock, wall_clock_hour, wall_clock_instant
 from tripflow.operators.aggregate import top_distinct_counts
-from tripflow.operators.joins import keyed
+from tripflow.operators.joins import join_keyed, keyed
 from tripflow.operators.trips import RECORD_COLUMNS, with_trip_parts
 from tripflow.sources.ledger import LedgerTable
 
@@ -161,11 +161,23 @@ def read_busiest_cells(spark: SparkSession, out_path: str) -> DataFrame | None:
 
 
 def start_comment_user_join(comments: DataFrame, users: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-    """Pair each arriving comment line with every user line of equal first-tab-field key (stream-static join)."""
-    right = keyed(comments).select("key", F.col("line").alias("right_line"))
-    left = keyed(users).select("key", F.col("line").alias("left_line"))
-    pairs = right.join(left, "key").select("left_line", "right_line")
-    return _append_files(pairs, out_path, checkpoint, available_now, interval)
+    """Pair each arriving comment line with every user line of equal first-tab-field key, committed per micro-batch.
+
+    A key that makes very many pairs is spread over tasks, as in the batch join.
+    """
+    out = None
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        nonlocal out
+        if out is None:
+            out = LedgerTable(batch.sparkSession, out_path, mode="append")
+        out.commit(str(batch_id), join_keyed(keyed(users), keyed(batch)).select("left_line", "right_line"))
+
+    return _writer(comments, checkpoint, available_now, interval, None).foreachBatch(pair).start()
+
+
+def read_comment_user_join(spark: SparkSession, out_path: str) -> DataFrame | None:
+    return LedgerTable(spark, out_path, mode="append").read()
 
 
 def start_arrivals_per_hour(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
