@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime
 
-from tripflow.plans.ingest import DailyCellCounts
+from pyspark.sql import functions as F
+
+from tripflow.plans.ingest import DailyCellCounts, TripLoader
 from tripflow.plans.users import UserTable
 from tripflow.runtime import new_work_dir
 
@@ -35,3 +37,19 @@ def test_the_newest_version_wins_in_any_order(spark):
     found = {r.user_id: r.last_seen for r in users.current().collect()}
     assert found == {u: datetime.datetime(2016, 2, day) for u, day in ((1, 7), (2, 9), (3, 1), (4, 1))}
     assert sorted(spark.read.parquet(r.folder).count() for r in users.table.ledger().collect()) == [1, 2, 3]
+
+
+def test_a_trip_file_is_parsed_once_for_both_tables(spark):
+    loader = TripLoader(spark, new_work_dir(spark, "trips"))
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(line: str) -> str:
+        read.add(1)
+        return line
+
+    lines = spark.createDataFrame([(i, "a", line) for i, line in enumerate([TRIP.format("2016-01-01"), "cut,line", TRIP.format("no day")])], "line_id long, file string, line string")
+    lines = lines.select("line_id", "file", F.udf(seen, "string").asNondeterministic()("line").alias("line"))
+    assert loader.load("a", lines) and not loader.load("a", lines)
+    assert read.value == 3
+    assert {r.line_id for r in loader.trips.read().collect()} == {0, 2}
+    assert {(r.line_id, r.line, r.reason) for r in loader.quarantine.read().collect()} == {(1, "cut,line", "few_fields"), (2, TRIP.format("no day"), "bad_pickup")}
