@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,17 @@ def test_a_key_with_many_pairs_is_spread_and_complete(spark):
         assert joined.where("key = ''").select(F.spark_partition_id()).distinct().count() > 1
 
 
+def test_pairs_of_long_lines_are_stored_compactly(spark, tmp_path):
+    """Lines made up for the test: 1200 x 1000 pairs of lines with 1000 characters that don't repeat."""
+    rng = random.Random(5)
+    sides = [keyed(spark.createDataFrame([(f"k\t{rng.randbytes(500).hex()}",) for _ in range(n)], "line string")) for n in (1200, 1000)]
+    for how in ("inner",):
+        out = tmp_path / how
+        join_keyed(*sides, how).select("left_line", "right_line").write.parquet(str(out))
+        assert spark.read.parquet(str(out)).count() == 1200 * 1000
+        assert sum(f.stat().st_size for f in out.glob("*.parquet")) < 10 * 1200 * 1000
+
+
 def test_unknown_join_type_raises(sides):
     with pytest.raises(ValueError):
         join_keyed(*sides, how="semi")

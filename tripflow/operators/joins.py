@@ -6,15 +6,19 @@ left outer join and the right lines without a partner; those are found against
 the distinct keys of the other side, as are the lines of an anti join.
 
 Lines of a key that makes very many pairs are few, so no split by size would
-spread their pairs. They are packed into blocks, and blocks meet in tiles that
-go to different tasks. A block's pairs stand together, so the same lines recur
-at short distances and columnar files stay small.
+spread their pairs. They are packed into blocks, and each two blocks meet in a
+tile of their own. Tiles go to as many tasks as their pairs need. A block's
+lines fit into the dictionary of a columnar file, so that each is stored once
+per file and its pairs only refer to it.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tripflow.functions.text import first_tab_field, java_trim
 from tripflow.runtime import written
@@ -22,9 +26,13 @@ from tripflow.runtime import written
 JOIN_TYPES = ("inner", "leftouter", "rightouter", "fullouter", "anti")
 # Keys with at least so many pairs are joined in tiles.
 MANY_PAIRS = 1_000_000
-# Lines of a block, and blocks on each side of a tile, on average.
-BLOCK_LINES = 64
-TILE_BLOCKS = 24
+# A block has about so many lines or bytes at most. Parquet's dictionaries hold 1 MiB by default.
+BLOCK_LINES = 1024
+BLOCK_BYTES = 600_000
+# Tiles with fewer pairs share a task.
+TASK_PAIRS = 100_000
+# A left line meets so many right lines at a time, as they are copied for each left line.
+RUN_LINES = 64
 
 
 def keyed(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -33,32 +41,40 @@ def keyed(lines: DataFrame, line: str = "line") -> DataFrame:
 
 
 def busy_keys(left: DataFrame, right: DataFrame, many_pairs: int = MANY_PAIRS) -> DataFrame:
-    """Keys that make ``many_pairs`` pairs or more, with the number of blocks on both sides.
+    """Keys that make ``many_pairs`` pairs or more, with that number, the blocks on both sides and the number of their first tile.
 
     With M and N lines there are at most sqrt(M * N / many_pairs) of them.
     """
-    n_left, n_right = (side.groupBy("key").agg(F.count(F.lit(1)).alias(name)) for side, name in ((left, "n_left"), (right, "n_right")))
-    busy = n_left.join(n_right, "key").where(F.col("n_left") * F.col("n_right").cast("double") >= many_pairs)
-    return busy.select("key", *[F.ceil(F.col(f"n_{side}") / BLOCK_LINES).alias(f"{side}_blocks") for side in ("left", "right")])
-
-
-def _in_blocks(lines: DataFrame, busy: DataFrame, side: str, other: str) -> DataFrame:
+    sizes = []
+    for side, lines in (("left", left), ("right", right)):
+        n, size = F.count(F.lit(1)), F.sum(F.octet_length(f"{side}_line") + 4)
+        blocks = F.ceil(F.greatest(n / BLOCK_LINES, size / BLOCK_BYTES)).alias(f"{side}_blocks")
+        sizes.append(lines.groupBy("key").agg(n.cast("double").alias(f"n_{side}"), blocks))
+    busy = sizes[0].join(sizes[1], "key").withColumn("pairs", F.col("n_left") * F.col("n_right")).where(F.col("pairs") >= many_pairs)
+    before = Window.orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    first_tile = F.coalesce(F.sum(F.col("left_blocks") * F.col("right_blocks")).over(before), F.lit(0)).alias("first_tile")
+    return busy.select("key", "pairs", "left_blocks", "right_blocks", first_tile)
+
+
+def _in_tiles(lines: DataFrame, busy: DataFrame, side: str, other: str) -> DataFrame:
     """Lines of busy keys as arrays, one for each block and each tile that the block is in."""
     # By chance, as exact copies of a line must not all fall into one block; with a fixed seed, so that a repeated task deals alike.
-    dealt = lines.join(F.broadcast(busy), "key").withColumn("block", F.floor(F.rand(1) * F.col(f"{side}_blocks")))
-    blocks = dealt.groupBy("key", "block", f"{other}_blocks").agg(F.collect_list(f"{side}_line").alias(f"{side}_lines"))
-    last_tile = F.floor((F.col(f"{other}_blocks") - 1) / TILE_BLOCKS)
-    own_tile = F.floor(F.col("block") / TILE_BLOCKS).alias(f"{side}_tile")
-    return blocks.select("key", f"{side}_lines", own_tile, F.explode(F.sequence(F.lit(0).cast("bigint"), last_tile)).alias(f"{other}_tile"))
+    dealt = lines.join(F.broadcast(busy), "key").withColumn(side, F.floor(F.rand(1) * F.col(f"{side}_blocks")))
+    blocks = dealt.groupBy("key", side, "left_blocks", "right_blocks", "first_tile").agg(F.collect_list(f"{side}_line").alias(f"{side}_lines"))
+    met = blocks.withColumn(other, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_blocks") - 1)))
+    return met.select("key", f"{side}_lines", (F.col("first_tile") + F.col("left") * F.col("right_blocks") + F.col("right")).alias("tile"))
 
 
 def busy_pairs(left: DataFrame, right: DataFrame, busy: DataFrame) -> DataFrame:
     """All pairs of the lines of busy keys."""
-    tile = ["key", "left_tile", "right_tile"]
-    # With their number given, Spark doesn't merge partitions whose lines are few but whose pairs are many.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sides = [_in_blocks(left, busy, "left", "right"), _in_blocks(right, busy, "right", "left")]
-    met = sides[0].repartition(tasks, *tile).join(sides[1].repartition(tasks, *tile), tile)
+    total = busy.agg(F.sum(F.col("left_blocks") * F.col("right_blocks")).alias("tiles"), F.sum("pairs").alias("pairs")).first()
+    tasks = min(total.tiles, math.ceil(total.pairs / TASK_PAIRS))
+    tiles = _in_tiles(left, busy, "left", "right").join(_in_tiles(right, busy, "right", "left").drop("key"), "tile")
+    # By number, as tiles that meet in a task by chance would overfill its dictionary while other tasks have none.
+    tiles = tiles.repartitionById(tasks, F.floor(F.col("tile") * tasks / total.tiles).cast("int"))
+    starts = F.sequence(F.lit(1), F.size("right_lines"), F.lit(RUN_LINES))
+    runs = F.transform(starts, lambda start: F.slice("right_lines", start, RUN_LINES))
+    met = tiles.select("key", "left_lines", F.explode(runs).alias("right_lines"))
     met = met.select("key", F.explode("left_lines").alias("left_line"), "right_lines")
     return met.select("key", "left_line", F.explode("right_lines").alias("right_line"))
 
