@@ -68,7 +68,7 @@ def test_pairs_of_long_lines_are_stored_compactly(spark, tmp_path):
     """Lines made up for the test: 1200 x 1000 pairs of lines with 1000 characters that don't repeat."""
     rng = random.Random(5)
     sides = [keyed(spark.createDataFrame([(f"k\t{rng.randbytes(500).hex()}",) for _ in range(n)], "line string")) for n in (1200, 1000)]
-    for how in ("inner", "leftouter"):
+    for how in ("inner", "leftouter", "rightouter"):
         out = tmp_path / how
         join_keyed(*sides, how).select("left_line", "right_line").write.parquet(str(out))
         assert spark.read.parquet(str(out)).count() == 1200 * 1000
