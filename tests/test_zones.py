@@ -1,10 +1,14 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.oracle import data_dir
 from tests.test_nearest import metres
+from tripflow.operators.zones import nearest_centre
 from tripflow.plans import zones
 from tripflow.sources import tables
 
@@ -50,3 +54,20 @@ def test_zones_of_trips_are_compact(spark):
         points = [t[:2] for t in trips] + [t[2:] for t in trips]
         middle = [sum(p[axis] for p in points) / len(points) for axis in (0, 1)]
         assert mean <= sum(metres(*p, *middle) for p in points) / len(points) / 4
+
+
+def test_nearest_centre_of_many(spark):
+    rng = random.Random(6)
+    centres = [tuple(rng.uniform(-1, 1) for _ in range(3)) for _ in range(60)]
+    centres.append(centres[7])
+    places = [[rng.uniform(-1, 1) for _ in range(3)] for _ in range(500)] + [list(centres[7])]
+    found = spark.createDataFrame([(at,) for at in places], "at array<double>").select("at", nearest_centre(F.col("at"), centres).alias("near"))
+    for r in found.collect():
+        chord, zone = min((math.dist(r.at, centre), i) for i, centre in enumerate(centres))
+        assert r.near.zone == zone and math.isclose(r.near.chord, chord, abs_tol=1e-12)
+
+
+def test_each_coordinate_is_read_once(spark):
+    lines = spark.createDataFrame([(1, "")], "line_id bigint, line string")
+    plan = zones.trips_with_both_ends(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 4

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -23,13 +25,23 @@ def on_sphere(centre) -> tuple[float, float, float]:
 
 
 def nearest_centre(at: Column, centres: list[tuple[float, float, float]]) -> Column:
-    """(chord, zone) of the centre nearest to a place in space; straight and great-circle distances order alike."""
-    known = F.array(*[F.struct(F.lit(i).alias("zone"), F.array(*map(F.lit, c)).alias("at")) for i, c in enumerate(centres)])
+    """(chord, zone) of the centre nearest to a place in space; straight and great-circle distances order alike.
 
-    def away(centre: Column) -> Column:
-        return F.sqrt(sum(F.pow(at[axis] - centre["at"][axis], 2) for axis in range(3)))
+    Of centres equally near, the first one counts.
+    """
 
-    return F.array_min(F.transform(known, lambda c: F.struct(away(c).alias("chord"), c["zone"].alias("zone"))))
+    @F.arrow_udf("chord double, zone int")
+    def nearest(at: pa.Array) -> pa.Array:
+        x, y, z = np.ascontiguousarray(at.flatten().to_numpy(zero_copy_only=False).reshape(-1, 3).T)
+        chord, zone = np.full(len(at), np.inf), np.zeros(len(at), "int32")
+        # One centre at a time, so that the distances stay in the processor's cache.
+        for i, centre in enumerate(centres):
+            away = np.sqrt((x - centre[0]) ** 2 + (y - centre[1]) ** 2 + (z - centre[2]) ** 2)
+            np.copyto(zone, i, where=away < chord)
+            np.minimum(chord, away, out=chord)
+        return pa.StructArray.from_arrays([chord, zone], ["chord", "zone"])
+
+    return nearest(at)
 
 
 def zone_centres(points: DataFrame, zones: int) -> list[tuple[float, float, float]]:
